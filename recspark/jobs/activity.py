@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recspark.functions.hashing import SALT_SAMPLE, seeded_uniform
+from recspark.jobs import tables
 from recspark.jobs.tables import shelf_log
 from recspark.operators import activity, sampling
+from recspark.session import scratch_path
+from recspark.sources.parquet import read_typed, write_overwrite
 
 THRESHOLD = 20
 FRACTION = 0.25
@@ -172,3 +176,59 @@ SELECT CAST(f.fraction AS DOUBLE) AS fraction,
        count(CASE WHEN c.u < f.fraction THEN 1 END) AS n_users
 FROM f LEFT JOIN c ON TRUE GROUP BY f.fraction
 """
+
+
+SUBSET_THRESHOLD = 500
+
+
+def subset_report(df: DataFrame, threshold: int, fraction: float, seed: int = SEED) -> DataFrame:
+    """One row: the retention figures at ``threshold`` plus the subset's rows and users, from one aggregate."""
+    counts = activity.rows_per_user(df)
+    sampled = (F.col("n_rows") >= threshold) & (seeded_uniform(SALT_SAMPLE, "user_id", seed=seed) < F.lit(float(fraction)))
+    wide = counts.agg(
+        F.count(F.lit(1)).alias("n_users"),
+        F.coalesce(F.sum("n_rows"), F.lit(0)).cast("long").alias("n_rows"),
+        F.count(F.when(F.col("n_rows") >= threshold, True)).alias("kept_users"),
+        F.coalesce(F.sum(F.when(F.col("n_rows") >= threshold, F.col("n_rows"))), F.lit(0)).cast("long").alias("kept_rows"),
+        F.coalesce(F.sum(F.when(sampled, F.col("n_rows"))), F.lit(0)).cast("long").alias("subset_rows"),
+        F.count(F.when(sampled, True)).alias("subset_users"),
+    )
+    pct = activity.removed_pct
+    return wide.select(
+        F.lit(int(threshold)).alias("threshold"), "n_users", "n_rows", "kept_users", "kept_rows",
+        pct(F.col("n_users") - F.col("kept_users"), F.col("n_users")).alias("users_removed_pct"),
+        pct(F.col("n_rows") - F.col("kept_rows"), F.col("n_rows")).alias("rows_removed_pct"),
+        "subset_rows", "subset_users",
+    )
+
+
+def run_subset_job(
+    spark: SparkSession,
+    read_path: str,
+    write_path: str,
+    threshold: int = SUBSET_THRESHOLD,
+    fraction: float = FRACTION,
+    seed: int = SEED,
+) -> tuple[DataFrame, DataFrame]:
+    """Read the typed table, write the sampled active-user subset (replacing the target) and report.
+
+    Returns (report, subset read back). The report has the retention figures at the threshold and the
+    subset's row and user counts.
+    """
+    df = read_typed(spark, read_path)
+    report = subset_report(df, threshold, fraction, seed)
+    write_overwrite(sampling.active_subset(df, threshold, fraction, seed), write_path)
+    return report, read_typed(spark, write_path)
+
+
+def subset_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subset job at threshold 500 and fraction 0.25, written to a fresh folder and read back."""
+    _, subset = run_subset_job(spark, tables.path(data_dir, "shelf_log"), scratch_path(spark, "subset"))
+    return subset
+
+
+SUBSET_JOB_SQL = f"""
+SELECT s.* FROM shelf_log s
+WHERE s.user_id IN (SELECT user_id FROM shelf_log WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(*) >= 500)
+  AND {u_user_sql('sample').replace('user_id', 's.user_id')} < 0.25
+"""

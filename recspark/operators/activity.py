@@ -75,7 +75,8 @@ def dataset_summary_approx(
     )
 
 
-def _pct(removed, total):
+def removed_pct(removed, total):
+    """100 * removed / total rounded half away from zero to 2 decimals; null when total is 0."""
     return F.round(F.lit(100.0) * removed / F.when(total > 0, total).cast("double"), 2)
 
 
@@ -113,8 +114,8 @@ def retention_sweep(df: DataFrame, thresholds: Sequence[int], user: str = "user_
         "n_rows",
         F.col("t.kept_users").alias("kept_users"),
         F.col("t.kept_rows").alias("kept_rows"),
-        _pct(F.col("n_users") - F.col("t.kept_users"), F.col("n_users")).alias("users_removed_pct"),
-        _pct(F.col("n_rows") - F.col("t.kept_rows"), F.col("n_rows")).alias("rows_removed_pct"),
+        removed_pct(F.col("n_users") - F.col("t.kept_users"), F.col("n_users")).alias("users_removed_pct"),
+        removed_pct(F.col("n_rows") - F.col("t.kept_rows"), F.col("n_rows")).alias("rows_removed_pct"),
     )
 
 
