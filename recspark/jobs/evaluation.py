@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from recspark.jobs.splits import TRAIN_VAL_TEST_SQL, labelled
 from recspark.operators import ranking, scoring
 from recspark.operators.splits import TEST, TRAIN
+from recspark.plans.rows import materialize
 
 K = 10
 
@@ -23,8 +24,9 @@ def train_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 
 def scored_rows(spark: SparkSession, data_dir: str, damping: float = 0.0) -> DataFrame:
+    """The scored rows S, materialised once so every metric step reads the stored copy."""
     train, test = train_and_test(spark, data_dir)
-    return scoring.score_item_mean(train, test, damping)
+    return materialize(scoring.score_item_mean(train, test, damping))
 
 
 def item_mean_scores(spark: SparkSession, data_dir: str) -> DataFrame:

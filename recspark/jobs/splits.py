@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recspark.jobs.activity import SEED, u_user_sql
-from recspark.jobs.tables import shelf_log
+from recspark.jobs.tables import shelf_log_spread
 from recspark.operators import splits
 
 K_FOLDS = 4
@@ -38,12 +38,12 @@ FROM shelf_log, range(4) f(fold) WHERE user_id IS NOT NULL
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interaction log labelled train / validation / test (seed 123)."""
-    return splits.train_val_test(shelf_log(spark, data_dir), SEED)
+    return splits.train_val_test(shelf_log_spread(spark, data_dir), SEED)
 
 
 def split_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's 60/20/20 train, validation or test label."""
-    return splits.split_users(shelf_log(spark, data_dir), SEED)
+    return splits.split_users(shelf_log_spread(spark, data_dir), SEED)
 
 
 SPLIT_USERS_SQL = f"""
@@ -54,7 +54,7 @@ FROM (SELECT DISTINCT user_id, {G_SQL} AS g FROM shelf_log WHERE user_id IS NOT
 
 def holdout_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of validation users with about half of each user's rows flagged as held out."""
-    return splits.holdout_rows(shelf_log(spark, data_dir), splits.VALIDATION, SEED)
+    return splits.holdout_rows(shelf_log_spread(spark, data_dir), splits.VALIDATION, SEED)
 
 
 HOLDOUT_PER_USER_SQL = f"""
@@ -70,7 +70,7 @@ def train_val_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kfold_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row once per fold of a 4-fold user-level split with a shared test group."""
-    return splits.kfold_split(shelf_log(spark, data_dir), K_FOLDS, SEED)
+    return splits.kfold_split(shelf_log_spread(spark, data_dir), K_FOLDS, SEED)
 
 
 def refit_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ FROM ({TRAIN_VAL_TEST_SQL})
 
 def refit_split_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold 0 of the k-fold sets with train and validation merged into train."""
-    fold0 = splits.kfold_split(shelf_log(spark, data_dir), K_FOLDS, SEED).where(F.col("fold") == 0).drop("fold")
+    fold0 = splits.kfold_split(shelf_log_spread(spark, data_dir), K_FOLDS, SEED).where(F.col("fold") == 0).drop("fold")
     return splits.refit_split(fold0)
 
 
@@ -108,7 +108,7 @@ SELECT split, count(*) AS n_rows, count(DISTINCT user_id) AS n_users FROM ({TRAI
 def fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and users per fold and split."""
     return (
-        splits.kfold_split(shelf_log(spark, data_dir), K_FOLDS, SEED)
+        splits.kfold_split(shelf_log_spread(spark, data_dir), K_FOLDS, SEED)
         .groupBy("fold", "split")
         .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("user_id").alias("n_users"))
     )
@@ -126,7 +126,7 @@ row_number() OVER (PARTITION BY user_id ORDER BY book_id ASC NULLS FIRST, is_rea
 
 def alternating_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's rows in exact halves by alternate positions in book order."""
-    return splits.alternating_split(shelf_log(spark, data_dir))
+    return splits.alternating_split(shelf_log_spread(spark, data_dir))
 
 
 ALTERNATING_SPLIT_SQL = f"""
@@ -138,7 +138,7 @@ FROM (SELECT *, {_POSITION_SQL} AS pos FROM shelf_log WHERE user_id IS NOT NULL)
 
 def alternating_split_shuffled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's rows in exact halves by alternate positions in a seeded random order."""
-    return splits.alternating_split_shuffled(shelf_log(spark, data_dir), SEED)
+    return splits.alternating_split_shuffled(shelf_log_spread(spark, data_dir), SEED)
 
 
 ALTERNATING_SPLIT_SHUFFLED_SQL = f"""
@@ -154,7 +154,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY
 
 def holdout_exact_half(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train / validation / test labels with exactly half of each held-out user's rows held out."""
-    return splits.holdout_exact_half(shelf_log(spark, data_dir), SEED)
+    return splits.holdout_exact_half(shelf_log_spread(spark, data_dir), SEED)
 
 
 HOLDOUT_EXACT_HALF_SQL = f"""
@@ -169,7 +169,7 @@ FROM (SELECT *, {_POSITION_SQL} AS pos FROM shelf_log WHERE user_id IS NOT NULL)
 def head_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """A repeatable preview: the first rows in (user, book, read, rating, reviewed) order, nulls last."""
     cols = ["user_id", "book_id", "is_read", "rating", "is_reviewed"]
-    top = shelf_log(spark, data_dir).orderBy(*[F.col(c).asc_nulls_last() for c in cols]).limit(n)
+    top = shelf_log_spread(spark, data_dir).orderBy(*[F.col(c).asc_nulls_last() for c in cols]).limit(n)
     # The preview holds at most n rows, so numbering it with one window is cheap.
     w = Window.orderBy(*[F.col(c).asc_nulls_last() for c in cols])
     return top.select(F.row_number().over(w).cast("int").alias("position"), *cols)

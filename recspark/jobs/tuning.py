@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recspark.jobs.activity import SEED
 from recspark.jobs.splits import KFOLD_SPLIT_SQL, K_FOLDS, TRAIN_VAL_TEST_SQL, labelled
-from recspark.jobs.tables import shelf_log, tuning_runs
+from recspark.jobs.tables import shelf_log_spread, tuning_runs
 from recspark.operators import item_mean_tuning, tuning
 from recspark.operators.splits import TRAIN, VALIDATION
 
@@ -43,7 +43,7 @@ FROM g LEFT JOIN e USING (config_id)
 
 def cv_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-10 RMSE of each damping on each of 4 folds."""
-    return item_mean_tuning.kfold_grid_scores(shelf_log(spark, data_dir), K_FOLDS, SEED, DAMPINGS, METRIC, K)
+    return item_mean_tuning.kfold_grid_scores(shelf_log_spread(spark, data_dir), K_FOLDS, SEED, DAMPINGS, METRIC, K)
 
 
 CV_FOLD_SCORES_SQL = f"""

@@ -68,9 +68,12 @@ def top_k_predicted(scored: DataFrame, k: int = 10, cols: Columns = DEFAULT, by:
     return scored.withColumn("pred_rank", F.rank().over(w)).where(F.col("pred_rank") <= k)
 
 
-def rating_cutoffs(scored: DataFrame, k: int, cols: Columns = DEFAULT, by: Sequence[str] = ()) -> DataFrame:
-    """Per (by..., user, rating) value with rating rank at most k: the rank, from per-value row counts."""
-    counts = scored.groupBy(*by, cols.user, cols.rating).agg(F.count(F.lit(1)).alias("_n"))
+def rating_counts(scored: DataFrame, cols: Columns = DEFAULT, by: Sequence[str] = ()) -> DataFrame:
+    """Rows per (by..., user, rating). Ratings take few values, so the partial aggregate is tiny."""
+    return scored.groupBy(*by, cols.user, cols.rating).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def _ranked_values(counts: DataFrame, k: int, cols: Columns, by: Sequence[str]) -> DataFrame:
     above = Window.partitionBy(*by, cols.user).orderBy(F.col(cols.rating).desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -80,6 +83,11 @@ def rating_cutoffs(scored: DataFrame, k: int, cols: Columns = DEFAULT, by: Seque
     return ranked.where(F.col("rating_rank") <= k)
 
 
+def rating_cutoffs(scored: DataFrame, k: int, cols: Columns = DEFAULT, by: Sequence[str] = ()) -> DataFrame:
+    """Per (by..., user, rating) value with rating rank at most k: the rank, from per-value row counts."""
+    return _ranked_values(rating_counts(scored, cols, by), k, cols, by)
+
+
 def top_k_rated(
     scored: DataFrame,
     k: int = 10,
@@ -128,15 +136,21 @@ def _ideal_dcg(m: Column) -> Column:
 
 
 def per_user_ranking(scored: DataFrame, k: int = 10, cols: Columns = DEFAULT, by: Sequence[str] = ()) -> DataFrame:
-    """Per user: n_scored, precision, average_precision (at k), average_precision_uncut and ndcg."""
+    """Per user: n_scored, precision, average_precision (at k), average_precision_uncut and ndcg.
+
+    Reads the scored rows three times: the top-k window (shuffling at most k rows plus ties per user and
+    map task), the per-(user, rating) counts (a tiny partial aggregate) and the per-(user, item) maximum
+    rating (the one full shuffle, on a key without heavy values).
+    """
     _check_k(k)
     keys = list(by) + [cols.user]
-    # P with positions: the rank filter runs with a partial limit before the shuffle.
     top = top_k_predicted(scored, k, cols, by)
     pos_w = Window.partitionBy(*keys).orderBy(F.col(cols.prediction).desc(), F.col(cols.item).asc())
     p_rows = top.select(*keys, cols.item, F.row_number().over(pos_w).alias("pos"))
-    # Relevance: an item is relevant when its highest rating reaches the user's cut-off.
-    cut = rating_cutoffs(scored, k, cols, by).groupBy(*keys).agg(F.min(cols.rating).alias("_cut"))
+    counts = rating_counts(scored, cols, by)
+    n_scored = counts.groupBy(*keys).agg(F.sum("_n").alias("n_scored"))
+    # An item is relevant when its highest rating reaches the user's cut-off rating.
+    cut = _ranked_values(counts, k, cols, by).groupBy(*keys).agg(F.min(cols.rating).alias("_cut"))
     pair_max = scored.groupBy(*keys, cols.item).agg(F.max(cols.rating).alias("_maxr"))
     level = pair_max.groupBy(*keys, "_maxr").agg(F.count(F.lit(1)).alias("_items"))
     rel_size = (
@@ -160,7 +174,6 @@ def per_user_ranking(scored: DataFrame, k: int = 10, cols: Columns = DEFAULT, by
         F.sum(gain).alias("_ap"),
         F.sum(F.when(in_k, F.col("hit") / F.log2(F.col("pos") + 1)).otherwise(0.0)).alias("_dcg"),
     )
-    n_scored = scored.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_scored"))
     joined = per_user.join(rel_size, keys).join(n_scored, keys)
     rel = F.col("_rel")
     return joined.select(

@@ -54,7 +54,8 @@ def score_item_mean(
     """(user, item, rating, prediction) for the scorable rows whose item has training ratings."""
     if damping < 0:
         raise ValueError("damping must be non-negative")
-    joined = join_stats(rows, item_stats(train, cols), cols, rows_per_bucket=rows_per_bucket)
+    needed = rows.select(cols.user, cols.item, cols.rating)
+    joined = join_stats(needed, item_stats(train, cols), cols, rows_per_bucket=rows_per_bucket)
     return joined.select(
         cols.user, cols.item, cols.rating,
         (F.col(SUM) / (F.col(COUNT) + F.lit(float(damping)))).alias(cols.prediction),
@@ -68,7 +69,7 @@ def scored_row_counts(train: DataFrame, test: DataFrame, cols: Columns = DEFAULT
     """
     stats = item_stats(train, cols).select(cols.item, F.lit(True).alias("_known"))
     hot = hot_keys(item_stats(train, cols), [cols.item], COUNT)
-    tagged = salted_join(test, stats, [cols.item], "left", hot=hot)
+    tagged = salted_join(test.select(cols.item, cols.rating), stats, [cols.item], "left", hot=hot)
     is_null = F.col(cols.item).isNull() | F.col(cols.rating).isNull()
     return tagged.agg(
         F.count(F.lit(1)).alias("n_test"),

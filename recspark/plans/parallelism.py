@@ -1,0 +1,20 @@
+"""Keeping per-row work spread over all cores when an input arrives in too few partitions.
+
+A scan yields one partition per file split, and Parquet cannot split inside a row group, so a small or
+compactly written table can come back as a single partition. Per-row work before the first shuffle (the
+seeded MD5 hashes of sampling and splitting) would then run on one core. ``spread`` redistributes such
+an input over the session's default parallelism; an input that already has at least that many
+partitions, as any large table does, is returned unchanged and costs nothing extra.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
+    """``df`` repartitioned round-robin when it has fewer than ``minimum`` partitions (default parallelism)."""
+    target = minimum or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -19,3 +19,15 @@ def one_row(*parts: DataFrame) -> DataFrame:
         raise ValueError("parts must have disjoint columns")
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return stacked.agg(*[F.max(c).alias(c) for c in columns])
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's shared checkpoint folder and continue from the written copy.
+
+    Use it for a table that several later steps read: they scan the stored copy instead of re-running
+    its plan, and the copy survives the loss of an executor.
+    """
+    from recspark.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
