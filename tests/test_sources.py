@@ -19,6 +19,7 @@ def _lines(spark, lines):
 
 
 def test_csv_fields_bind_by_position_and_bad_values_become_null(spark):
+    # Invented export lines for the test, dirty on purpose.
     lines = [
         "user_id,book_id,is_read,rating,is_reviewed",
         '1,"20",1, 4 ,0',
