@@ -21,6 +21,7 @@ from recspark.jobs.activity import SEED
 from recspark.jobs.encoding import run_index_job
 from recspark.jobs.splits import K_FOLDS, labelled
 from recspark.operators import activity, als_tuning, model, ranking, splits
+from recspark.plans.rows import materialize
 from recspark.session import scratch_path
 from recspark.sources.history import append_run, read_history, run_record
 from recspark.sources.parquet import read_typed
@@ -246,8 +247,9 @@ def quality_report(df: DataFrame, threshold: int = QUALITY_THRESHOLD, k: int = Q
     rows = splits.train_val_test(active, SEED).persist(StorageLevel.MEMORY_AND_DISK)
     fitted = model.fit(rows.where(F.col("split") == splits.TRAIN), config)
     scored = fitted.predict(rows.where((F.col("split") == splits.TEST) & F.col("rating").isNotNull()))
-    report = ranking.metrics_report(scored.select("user_id", "book_id", "rating", "prediction"), k)
-    return report
+    scored = materialize(scored.select("user_id", "book_id", "rating", "prediction"))
+    rows.unpersist()
+    return ranking.metrics_report(scored, k)
 
 
 def holdout_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
