@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from recspark.jobs import activity, encoding, evaluation, ingest, splits, tuning
+from recspark.jobs import activity, catalog, encoding, evaluation, ingest, splits, tuning
 from tests.conftest import assert_same_bag, data_dir
 
 CASES = [
@@ -65,6 +65,8 @@ CASES = [
     (ingest, "normalize_records"),
     (ingest, "jsonl_to_csv"),
     (ingest, "parquet_typed_scan"),
+    (catalog, "book_popularity"),
+    (catalog, "cold_start_report"),
 ]
 
 
