@@ -25,13 +25,13 @@ def shelf_log_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shelf_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw CSV export as (line_id, line)."""
-    return read_line_table(spark, path(data_dir, "shelf_csv"))
+    """The raw CSV export as (line_id, line), spread over the cores for per-line parsing."""
+    return spread(read_line_table(spark, path(data_dir, "shelf_csv")))
 
 
 def review_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw JSON-lines review file as (line_id, line)."""
-    return read_line_table(spark, path(data_dir, "review_json"))
+    """The raw JSON-lines review file as (line_id, line), spread over the cores for per-line parsing."""
+    return spread(read_line_table(spark, path(data_dir, "review_json")))
 
 
 def tuning_runs(spark: SparkSession, data_dir: str) -> DataFrame:
