@@ -212,13 +212,13 @@ def run_subset_job(
 ) -> tuple[DataFrame, DataFrame]:
     """Read the typed table, write the sampled active-user subset (replacing the target) and report.
 
-    Returns (report, subset read back). The report has the retention figures at the threshold and the
-    subset's row and user counts.
+    The report (retention figures at the threshold, and the subset's row and user counts) is written
+    beside the subset as ``<target>_report``. Returns (report, subset), both read back.
     """
     df = read_typed(spark, read_path)
-    report = subset_report(df, threshold, fraction, seed)
+    write_overwrite(subset_report(df, threshold, fraction, seed), f"{write_path}_report")
     write_overwrite(sampling.active_subset(df, threshold, fraction, seed), write_path)
-    return report, read_typed(spark, write_path)
+    return spark.read.parquet(f"{write_path}_report"), read_typed(spark, write_path)
 
 
 def subset_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,3 +105,15 @@ def test_holdout_exact_half_holds_out_floor_half(spark):
     joined = per_user.join(label, "user_id")
     assert joined.where((F.col("split") != "train") & (F.col("held") != F.floor(F.col("n") / 2))).count() == 0
     assert joined.where((F.col("split") == "train") & (F.col("held") != 0)).count() == 0
+
+
+def test_subset_job_reports_what_it_writes(spark, tmp_path):
+    from recspark.jobs.activity import run_subset_job
+
+    report, subset = run_subset_job(spark, data_dir("odd") + "/shelf_log.parquet", str(tmp_path / "subset"), 100, 0.5)
+    r = report.first()
+    assert r["subset_rows"] == subset.count()
+    assert r["subset_users"] == subset.select("user_id").distinct().count()
+    assert r["kept_users"] >= r["subset_users"]
+    again, _ = run_subset_job(spark, data_dir("odd") + "/shelf_log.parquet", str(tmp_path / "subset"), 100, 0.5)
+    assert again.count() == 1
