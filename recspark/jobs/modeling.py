@@ -40,6 +40,7 @@ class Experiment:
     k: int = 500
     folds: int = K_FOLDS
     base: model.ALSConfig = field(default=BASE)
+    parallel_fits: int = 4
 
     def validate(self) -> None:
         als_tuning.Grid(self.ranks, self.reg_params).validate()
@@ -48,6 +49,8 @@ class Experiment:
             raise ValueError("k must be at least 1")
         if self.folds < 2:
             raise ValueError("k-fold tuning needs at least 2 folds")
+        if self.parallel_fits < 1:
+            raise ValueError("parallel_fits must be at least 1")
         self.base.validate()
 
     @property
@@ -95,7 +98,9 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def _holdout_search(spark: SparkSession, rows: DataFrame, exp: Experiment) -> DataFrame:
     train = rows.where(F.col("split") == splits.TRAIN)
     validation = rows.where(F.col("split") == splits.VALIDATION)
-    return als_tuning.holdout_search(train, validation, exp.grid, exp.metric, exp.k, exp.base)
+    return als_tuning.holdout_search(
+        train, validation, exp.grid, exp.metric, exp.k, exp.base, parallel_fits=exp.parallel_fits
+    )
 
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +124,9 @@ _INDEX_COLS = Columns(user="user_id_index", item="book_id_index")
 
 def _cv_search(indexed: DataFrame, exp: Experiment) -> tuple[DataFrame, DataFrame, DataFrame]:
     folds = splits.kfold_split(indexed, exp.folds, SEED).persist(StorageLevel.MEMORY_AND_DISK)
-    per_fold, best = als_tuning.kfold_search(folds, exp.folds, exp.grid, exp.metric, exp.k, exp.base, _INDEX_COLS)
+    per_fold, best = als_tuning.kfold_search(
+        folds, exp.folds, exp.grid, exp.metric, exp.k, exp.base, _INDEX_COLS, parallel_fits=exp.parallel_fits
+    )
     return folds, per_fold, best
 
 

@@ -98,3 +98,12 @@ def test_item_mean_grid_prefers_the_lowest_rmse(spark, planted):
     out = holdout_grid(rows.where("split = 'train'"), rows.where("split = 'validation'"), [0.0, 5.0, 100.0]).collect()
     best = [r for r in out if r["is_best"]]
     assert len(best) == 1 and best[0]["score"] == min(r["score"] for r in out)
+
+
+def test_concurrent_fits_give_the_same_scores(spark, planted):
+    rows = planted.withColumn("split", F.when((F.col("book_id") + F.col("user_id")) % 5 == 0, "validation").otherwise("train"))
+    grid = als_tuning.Grid((2, 3), (0.05, 0.5))
+    args = (rows.where("split = 'train'"), rows.where("split = 'validation'"), grid, "precisionAt", 5, model.ALSConfig())
+    serial = als_tuning.holdout_search(*args).collect()
+    parallel = als_tuning.holdout_search(*args, parallel_fits=3).collect()
+    assert serial == parallel
