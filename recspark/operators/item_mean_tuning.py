@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recspark.columns import DEFAULT, Columns
+from recspark.functions.exact import exact_avg
 from recspark.operators import ranking
 from recspark.operators.scoring import COUNT, SUM, item_stats, join_stats
 from recspark.operators.splits import fold_validation_group
@@ -125,7 +126,7 @@ def _grid_by_fold(spark: SparkSession, dampings: Sequence[float], n_folds: int)
 def fold_means(fold_scores: DataFrame, direction: str) -> DataFrame:
     """(config_id, damping, mean_score, n_folds, is_best) from per-fold scores; null folds are skipped."""
     means = fold_scores.groupBy("config_id", "damping").agg(
-        F.avg("score").alias("mean_score"), F.count("score").cast("int").alias("n_folds")
+        exact_avg(F.col("score")).alias("mean_score"), F.count("score").cast("int").alias("n_folds")
     )
     return mark_best(means, "mean_score", "config_id", direction).select(
         "config_id", "damping", "mean_score", "n_folds", "is_best"

@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recspark.columns import DEFAULT, Columns
+from recspark.functions.exact import exact_avg, exact_sum
 from recspark.plans.rows import one_row
 from recspark.plans.skew import DEFAULT_ROWS_PER_BUCKET, hot_keys, salted_join
 
@@ -170,9 +171,9 @@ def per_user_ranking(scored: DataFrame, k: int = 10, cols: Columns = DEFAULT, by
     gain = F.col("hit") * F.col("hits") / F.col("pos")
     per_user = hits.groupBy(*keys).agg(
         F.sum(F.when(in_k, F.col("hit")).otherwise(0)).alias("_hk"),
-        F.sum(F.when(in_k, gain).otherwise(0.0)).alias("_apk"),
-        F.sum(gain).alias("_ap"),
-        F.sum(F.when(in_k, F.col("hit") / F.log2(F.col("pos") + 1)).otherwise(0.0)).alias("_dcg"),
+        exact_sum(F.when(in_k, gain).otherwise(0.0)).alias("_apk"),
+        exact_sum(gain).alias("_ap"),
+        exact_sum(F.when(in_k, F.col("hit") / F.log2(F.col("pos") + 1)).otherwise(0.0)).alias("_dcg"),
     )
     joined = per_user.join(rel_size, keys).join(n_scored, keys)
     rel = F.col("_rel")
@@ -180,9 +181,9 @@ def per_user_ranking(scored: DataFrame, k: int = 10, cols: Columns = DEFAULT, by
         *keys,
         "n_scored",
         (F.col("_hk") / F.lit(float(k))).alias("precision"),
-        (F.col("_apk") / F.least(F.lit(k).cast("long"), rel)).alias("average_precision"),
-        (F.col("_ap") / rel).alias("average_precision_uncut"),
-        (F.col("_dcg") / _ideal_dcg(F.least(F.lit(k).cast("long"), rel).cast("int"))).alias("ndcg"),
+        (F.col("_apk").cast("double") / F.least(F.lit(k).cast("long"), rel)).alias("average_precision"),
+        (F.col("_ap").cast("double") / rel).alias("average_precision_uncut"),
+        (F.col("_dcg").cast("double") / _ideal_dcg(F.least(F.lit(k).cast("long"), rel).cast("int"))).alias("ndcg"),
     )
 
 
@@ -190,10 +191,10 @@ def ranking_metrics(scored: DataFrame, k: int = 10, cols: Columns = DEFAULT, by:
     """Per group of ``by``: the user means precisionAt, meanAveragePrecision, ndcgAt and the uncut MAP."""
     per_user = per_user_ranking(scored, k, cols, by)
     return per_user.groupBy(*by).agg(
-        F.avg("precision").alias("precisionAt"),
-        F.avg("average_precision").alias("meanAveragePrecision"),
-        F.avg("ndcg").alias("ndcgAt"),
-        F.avg("average_precision_uncut").alias("meanAveragePrecisionUncut"),
+        exact_avg(F.col("precision")).alias("precisionAt"),
+        exact_avg(F.col("average_precision")).alias("meanAveragePrecision"),
+        exact_avg(F.col("ndcg")).alias("ndcgAt"),
+        exact_avg(F.col("average_precision_uncut")).alias("meanAveragePrecisionUncut"),
     )
 
 
@@ -204,16 +205,22 @@ def error_metrics(scored: DataFrame, k: int = 10, cols: Columns = DEFAULT, by: S
     """
     rows = top_k_predicted(scored, k, cols, by)
     err = F.col(cols.rating).cast("double") - F.col(cols.prediction).cast("double")
+    whole = "decimal(38,0)"
     agg = rows.groupBy(*by).agg(
-        F.avg(err * err).alias("_mse"),
-        F.avg(F.abs(err)).alias("mae"),
-        F.var_pop(F.col(cols.rating).cast("double")).alias("_var"),
+        exact_sum(err * err).alias("_sse"),
+        exact_sum(F.abs(err)).alias("_sae"),
+        F.count(F.lit(1)).cast(whole).alias("_n"),
+        F.sum(F.col(cols.rating).cast(whole)).alias("_sr"),
+        F.sum((F.col(cols.rating) * F.col(cols.rating)).cast(whole)).alias("_sr2"),
     )
+    # n * total sum of squares, exact: n * sum(r^2) - (sum r)^2 over integer ratings.
+    n_sst = F.col("_n") * F.col("_sr2") - F.col("_sr") * F.col("_sr")
+    n = F.col("_n").cast("double")
     return agg.select(
         *by,
-        F.sqrt("_mse").alias("rmse"),
-        "mae",
-        F.when(F.col("_var") > 0, F.lit(1.0) - F.col("_mse") / F.col("_var")).alias("r2"),
+        F.sqrt(F.col("_sse").cast("double") / n).alias("rmse"),
+        (F.col("_sae").cast("double") / n).alias("mae"),
+        F.when(n_sst > 0, F.lit(1.0) - F.col("_sse").cast("double") * n / n_sst.cast("double")).alias("r2"),
     )
 
 
