@@ -232,3 +232,18 @@ SELECT s.* FROM shelf_log s
 WHERE s.user_id IN (SELECT user_id FROM shelf_log WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(*) >= 500)
   AND {u_user_sql('sample').replace('user_id', 's.user_id')} < 0.25
 """
+
+
+def user_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: rows, rated rows, out-of-range ratings, ratings on unread rows and mean star rating."""
+    return activity.user_rating_profile(shelf_log(spark, data_dir))
+
+
+USER_RATING_PROFILE_SQL = """
+SELECT user_id, count(*) AS n_rows,
+       count(*) FILTER (WHERE rating IS NOT NULL AND rating <> 0) AS n_rated,
+       count(*) FILTER (WHERE rating IS NOT NULL AND rating <> 0 AND NOT (rating BETWEEN 1 AND 5)) AS n_out_of_range,
+       count(*) FILTER (WHERE rating IS NOT NULL AND rating <> 0 AND is_read = 0) AS n_unread_rated,
+       avg(rating) FILTER (WHERE rating BETWEEN 1 AND 5) AS mean_rating
+FROM shelf_log WHERE user_id IS NOT NULL GROUP BY user_id
+"""

@@ -202,3 +202,23 @@ def activity_profile_approx(df: DataFrame, user: str = "user_id", accuracy: int
         F.col("_q")[2].cast("long").alias("p99_rows"),
         F.col("max_rows").cast("long"),
     )
+
+
+def user_rating_profile(df: DataFrame, user: str = "user_id", low: int = 1, high: int = 5) -> DataFrame:
+    """Per non-null user: rows, rated rows, ratings outside ``low``..``high``, unread rows with a rating,
+    and the mean of the in-range star ratings.
+
+    A rating of 0 means "not rated". Accounts with many out-of-range ratings or many ratings on unread
+    rows stand out before any activity filter is applied. One partial aggregate, so a very active user
+    costs no more than any other.
+    """
+    rating = F.col("rating")
+    rated = rating.isNotNull() & (rating != 0)
+    in_range = rating.between(low, high)
+    return df.where(F.col(user).isNotNull()).groupBy(user).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(rated, True)).alias("n_rated"),
+        F.count(F.when(rated & ~in_range, True)).alias("n_out_of_range"),
+        F.count(F.when(rated & (F.col("is_read") == 0), True)).alias("n_unread_rated"),
+        F.avg(F.when(in_range, rating)).alias("mean_rating"),
+    )

@@ -67,6 +67,7 @@ CASES = [
     (ingest, "parquet_typed_scan"),
     (catalog, "book_popularity"),
     (catalog, "cold_start_report"),
+    (activity, "user_rating_profile"),
 ]
 
 
