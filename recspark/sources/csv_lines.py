@@ -56,26 +56,27 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.where(~is_skipped(F.col(line_col))).select(*typed)
 
 
+def _is_bad_value(field: Column) -> Column:
+    c = clean_field(field)
+    return (c != "") & ~(c.rlike(_INT_TEXT) & c.try_cast("int").isNotNull())
+
+
 def bad_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Data lines that do not parse cleanly, with a reason: 'field_count' or 'bad_value'.
 
     A line is bad when splitting on commas gives other than five fields, or when some field is non-empty
-    after cleaning and not an integer in int range. Empty fields are nulls, not errors. Each field is
-    cleaned once in a projection, and the checks read the cleaned columns.
+    after cleaning and not an integer in int range. Empty fields are nulls, not errors. The line is split
+    once and each field checked once, inside a single array expression.
     """
-    n = len(INTERACTION_COLUMNS)
-    data = lines.where(~is_skipped(F.col(line_col))).withColumn("_fields", _fields(F.col(line_col)))
-    cleaned = data.select(
-        *lines.columns,
-        F.size("_fields").alias("_n"),
-        *[clean_field(F.get(F.col("_fields"), i)).alias(f"_c{i}") for i in range(n)],
+    fields = _fields(F.col(line_col))
+    reason = F.when(F.size(fields) != len(INTERACTION_COLUMNS), F.lit("field_count")).when(
+        F.exists(fields, _is_bad_value), F.lit("bad_value")
+    )
+    return (
+        lines.where(~is_skipped(F.col(line_col)))
+        .withColumn("reason", reason)
+        .where(F.col("reason").isNotNull())
     )
-    bad_value = F.lit(False)
-    for i in range(n):
-        c = F.col(f"_c{i}")
-        bad_value = bad_value | ((c != "") & ~(c.rlike(_INT_TEXT) & c.try_cast("int").isNotNull()))
-    reason = F.when(F.col("_n") != n, F.lit("field_count")).when(bad_value, F.lit("bad_value"))
-    return cleaned.select(*lines.columns, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def check_header(first_line: str) -> None:
