@@ -21,7 +21,7 @@ from recspark.columns import DEFAULT, Columns
 from recspark.functions.exact import exact_avg
 from recspark.operators import ranking
 from recspark.operators.scoring import COUNT, SUM, item_stats, join_stats
-from recspark.operators.splits import fold_validation_group
+from recspark.operators.splits import with_fold_validation_group
 from recspark.operators.tuning import mark_best
 
 
@@ -67,8 +67,7 @@ def kfold_stats(rows: DataFrame, n_folds: int, seed: int, cols: Columns = DEFAUL
 
     ``rows`` is the unfolded interaction table (non-null users). Returns (stats, validation).
     """
-    vg = fold_validation_group(cols.user, cols.item, n_folds, seed)
-    tagged = rows.withColumn("_vg", vg).where(F.col("_vg").isNotNull())
+    tagged = with_fold_validation_group(rows, "_vg", cols.user, cols.item, n_folds, seed).where(F.col("_vg").isNotNull())
     rated = tagged.where(F.col(cols.item).isNotNull() & F.col(cols.rating).isNotNull())
     parts = [F.sum(cols.rating).cast("double").alias("_s"), F.count(F.lit(1)).alias("_n")]
     for i in range(n_folds):

@@ -32,11 +32,7 @@ from recspark.plans.ordering import positions_within
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 
 
-def user_split(user: str = "user_id", seed: int = DEFAULT_SEED, train: float = 0.6, validation: float = 0.2) -> Column:
-    """The user-level label: 'train', 'validation' or 'test' by cumulative weights."""
-    if train < 0 or validation < 0 or train + validation > 1:
-        raise ValueError("weights must be non-negative and sum to at most 1")
-    g = seeded_uniform(SALT_SPLIT, user, seed=seed)
+def _label(g: Column, train: float, validation: float) -> Column:
     return (
         F.when(g < F.lit(train), F.lit(TRAIN))
         .when(g < F.lit(train + validation), F.lit(VALIDATION))
@@ -44,11 +40,27 @@ def user_split(user: str = "user_id", seed: int = DEFAULT_SEED, train: float = 0
     )
 
 
+def _check_weights(train: float, validation: float) -> None:
+    if train < 0 or validation < 0 or train + validation > 1:
+        raise ValueError("weights must be non-negative and sum to at most 1")
+
+
+def user_split(user: str = "user_id", seed: int = DEFAULT_SEED, train: float = 0.6, validation: float = 0.2) -> Column:
+    """The user-level label: 'train', 'validation' or 'test' by cumulative weights."""
+    _check_weights(train, validation)
+    return _label(seeded_uniform(SALT_SPLIT, user, seed=seed), train, validation)
+
+
 def held_out(user: str = "user_id", item: str = "book_id", seed: int = DEFAULT_SEED, share: float = 0.5) -> Column:
     """True for rows held out from a user: u('holdout', user, item) < share (null item as empty text)."""
     return seeded_uniform(SALT_HOLDOUT, user, item, seed=seed) < F.lit(share)
 
 
+# Each seeded hash is added as its own column first and the labels are derived from those columns, so
+# every MD5 is computed once per row (Spark does not inline a costly expression used more than once).
+_G, _H, _GROUP = "_g", "_h", "_group"
+
+
 def split_users(df: DataFrame, seed: int = DEFAULT_SEED, user: str = "user_id") -> DataFrame:
     """(user, split) for every distinct non-null user."""
     users = df.select(user).where(F.col(user).isNotNull()).distinct()
@@ -61,15 +73,35 @@ def holdout_rows(df: DataFrame, users_split: str, seed: int = DEFAULT_SEED, user
     return mine.withColumn("held_out", held_out(user, item, seed))
 
 
-def train_val_test(df: DataFrame, seed: int = DEFAULT_SEED, user: str = "user_id", item: str = "book_id") -> DataFrame:
+def train_val_test(
+    df: DataFrame,
+    seed: int = DEFAULT_SEED,
+    user: str = "user_id",
+    item: str = "book_id",
+    train: float = 0.6,
+    validation: float = 0.2,
+) -> DataFrame:
     """Every row with a non-null user, labelled train, validation or test in a new ``split`` column.
 
     Expected row shares are 80/10/10: held-out halves of validation and test users, the rest train.
     """
-    label = user_split(user, seed)
-    h = held_out(user, item, seed)
-    split = F.when((label != TRAIN) & h, label).otherwise(F.lit(TRAIN))
-    return df.where(F.col(user).isNotNull()).withColumn("split", split)
+    _check_weights(train, validation)
+    hashed = (
+        df.where(F.col(user).isNotNull())
+        .withColumn(_G, seeded_uniform(SALT_SPLIT, user, seed=seed))
+        .withColumn(_H, held_out(user, item, seed))
+    )
+    label = _label(F.col(_G), train, validation)
+    split = F.when((label != TRAIN) & F.col(_H), label).otherwise(F.lit(TRAIN))
+    return hashed.withColumn("split", split).drop(_G, _H)
+
+
+def _fold_hashes(df: DataFrame, user: str, item: str, k: int, seed: int) -> DataFrame:
+    return (
+        df.withColumn(_G, seeded_uniform(SALT_SPLIT, user, seed=seed))
+        .withColumn(_H, held_out(user, item, seed))
+        .withColumn(_GROUP, F.floor(F.lit(float(k)) * seeded_uniform(SALT_FOLD, user, seed=seed)).cast("int"))
+    )
 
 
 def kfold_split(df: DataFrame, k: int = 4, seed: int = DEFAULT_SEED, user: str = "user_id", item: str = "book_id", test: float = 0.2) -> DataFrame:
@@ -77,31 +109,36 @@ def kfold_split(df: DataFrame, k: int = 4, seed: int = DEFAULT_SEED, user: str =
 
     One test group (u('split') >= 1 - test) is shared by all folds. The other users fall in k groups of
     equal expected size; in fold i the held-out half of group i is validation. Everything else is train.
+    The hashes are computed once per input row, before the row is repeated for each fold.
     """
     if k < 2:
         raise ValueError("k-fold splitting needs at least 2 folds")
-    g = seeded_uniform(SALT_SPLIT, user, seed=seed)
-    h = held_out(user, item, seed)
-    group = F.floor(F.lit(float(k)) * seeded_uniform(SALT_FOLD, user, seed=seed)).cast("int")
-    fold = F.col("fold")
+    hashed = _fold_hashes(df.where(F.col(user).isNotNull()), user, item, k, seed)
+    folds = hashed.select(F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("fold"), *df.columns, _G, _H, _GROUP)
+    h = F.col(_H)
     split = (
-        F.when(g >= F.lit(1.0 - test), F.when(h, F.lit(TEST)).otherwise(F.lit(TRAIN)))
-        .when((group == fold) & h, F.lit(VALIDATION))
+        F.when(F.col(_G) >= F.lit(1.0 - test), F.when(h, F.lit(TEST)).otherwise(F.lit(TRAIN)))
+        .when((F.col(_GROUP) == F.col("fold")) & h, F.lit(VALIDATION))
         .otherwise(F.lit(TRAIN))
     )
-    folds = df.where(F.col(user).isNotNull()).select(F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("fold"), *df.columns)
-    return folds.withColumn("split", split)
+    return folds.withColumn("split", split).drop(_G, _H, _GROUP)
 
 
-def fold_validation_group(user: str = "user_id", item: str = "book_id", k: int = 4, seed: int = DEFAULT_SEED, test: float = 0.2) -> Column:
-    """For one row: the fold in which it is validation, -1 when it is train in every fold, null when test.
+def with_fold_validation_group(
+    df: DataFrame, name: str, user: str = "user_id", item: str = "book_id", k: int = 4, seed: int = DEFAULT_SEED, test: float = 0.2
+) -> DataFrame:
+    """Add ``name``: the fold in which a row is validation, -1 when it is train in every fold, null when test.
 
     Lets fold-wise statistics be computed from one pass: a row is train in fold i unless this equals i.
     """
-    g = seeded_uniform(SALT_SPLIT, user, seed=seed)
-    h = held_out(user, item, seed)
-    group = F.floor(F.lit(float(k)) * seeded_uniform(SALT_FOLD, user, seed=seed)).cast("int")
-    return F.when(g >= F.lit(1.0 - test), F.when(h, F.lit(None).cast("int")).otherwise(F.lit(-1))).when(h, group).otherwise(F.lit(-1))
+    hashed = _fold_hashes(df, user, item, k, seed)
+    h = F.col(_H)
+    vg = (
+        F.when(F.col(_G) >= F.lit(1.0 - test), F.when(h, F.lit(None).cast("int")).otherwise(F.lit(-1)))
+        .when(h, F.col(_GROUP))
+        .otherwise(F.lit(-1))
+    )
+    return hashed.withColumn(name, vg).drop(_G, _H, _GROUP)
 
 
 def refit_split(labelled: DataFrame) -> DataFrame:
@@ -138,7 +175,7 @@ def alternating_split_shuffled(
 
 def holdout_exact_half(df: DataFrame, seed: int = DEFAULT_SEED, user: str = "user_id") -> DataFrame:
     """Train / validation / test labels where held-out users give up exactly their even positions."""
-    halves = alternating_split(df, user=user)
-    label = user_split(user, seed)
+    halves = alternating_split(df, user=user).withColumn(_G, seeded_uniform(SALT_SPLIT, user, seed=seed))
+    label = _label(F.col(_G), 0.6, 0.2)
     split = F.when((label != TRAIN) & (F.col("half") == "even"), label).otherwise(F.lit(TRAIN))
-    return halves.withColumn("split", split).drop("position", "half")
+    return halves.withColumn("split", split).drop("position", "half", _G)
