@@ -52,6 +52,8 @@ class IdEncoder:
 
     @classmethod
     def build(cls, train: DataFrame, cols: Columns = DEFAULT) -> IdEncoder:
+        """Sorted dictionaries of the training ids. Sorting makes the dense ids, and with them ALS's
+        seeded initial factors, independent of how the input is partitioned, so refits are identical."""
         rows = training_rows(train, cols)
         users = encoding.build_dictionary(rows, cols.user, _U)
         users = users.withColumn(_U, encoding.checked_int(F.col(_U), "user index"))
