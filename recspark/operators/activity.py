@@ -2,7 +2,7 @@
 
 Every figure here rests on one aggregate, rows per user, which Spark computes with a partial (map-side)
 aggregate before the shuffle, so a single very active user costs no more than any other key. Filters
-that keep the rows of active users attach the per-user verdict with a salted join, so that the rows of
+that keep the rows of active users attach the per-user outcome with a salted join, so that the rows of
 the few heaviest users are spread over many tasks instead of landing in one.
 """
 
