@@ -162,8 +162,9 @@ def activity_profile(
 def exact_quantile_rows(counts: DataFrame, probs: Sequence[float], n_col: str = "n_rows") -> DataFrame:
     """One row with q0, q1, ...: the per-user count at position ceil(p * n_users) in ascending order.
 
-    Works on the histogram of activity levels (how many users have exactly c rows), whose size is bounded
-    by the largest count, not by the number of users. Null columns on empty input.
+    Works on the histogram of activity levels (how many users have exactly c rows). Distinct levels sum
+    to at most the row count N, so there are fewer than sqrt(2N) of them (about 5 million at 10^13 rows),
+    far fewer than users; the running count over them is one ordered window. Null columns on empty input.
     """
     hist = counts.groupBy(n_col).agg(F.count(F.lit(1)).alias("_users"))
     running = Window.orderBy(n_col).rowsBetween(Window.unboundedPreceding, 0)
