@@ -37,3 +37,14 @@ SELECT split, count(*) AS n_rows,
        count(*) FILTER (WHERE NOT coalesce(uk, false) OR NOT coalesce(bk, false)) AS n_cold
 FROM h GROUP BY split
 """
+
+
+def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per rating value in each split of the train / validation / test labelling, with shares."""
+    return catalog.rating_distribution(labelled(spark, data_dir))
+
+
+RATING_DISTRIBUTION_SQL = f"""
+WITH c AS (SELECT split, rating, count(*) AS n_rows FROM ({TRAIN_VAL_TEST_SQL}) GROUP BY split, rating)
+SELECT split, rating, n_rows, n_rows / sum(n_rows) OVER (PARTITION BY split) AS share FROM c
+"""

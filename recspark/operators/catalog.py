@@ -7,7 +7,7 @@ factor model cannot score because their user or book never occurs in training.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recspark.columns import DEFAULT, Columns
@@ -69,3 +69,14 @@ def cold_start_report(
         F.count(F.when(book_cold, True)).alias("n_cold_book"),
         F.count(F.when(user_cold | book_cold, True)).alias("n_cold"),
     )
+
+
+def rating_distribution(labelled: DataFrame, cols: Columns = DEFAULT) -> DataFrame:
+    """Rows per (split, rating value) and their share of the split's rows; rating 0 means unrated.
+
+    Shows whether the split keeps the rating mix and how many rows carry no rating. The per-split
+    totals come from a window over the aggregated table, which has one row per (split, rating value).
+    """
+    counts = labelled.groupBy("split", cols.rating).agg(F.count(F.lit(1)).alias("n_rows"))
+    total = F.sum("n_rows").over(Window.partitionBy("split"))
+    return counts.select("split", cols.rating, "n_rows", (F.col("n_rows") / total).alias("share"))

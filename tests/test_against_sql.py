@@ -68,6 +68,7 @@ CASES = [
     (catalog, "book_popularity"),
     (catalog, "cold_start_report"),
     (activity, "user_rating_profile"),
+    (catalog, "rating_distribution"),
 ]
 
 
