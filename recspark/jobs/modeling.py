@@ -261,6 +261,6 @@ def quality_report(df: DataFrame, threshold: int = QUALITY_THRESHOLD, k: int = Q
 
 def holdout_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six ranking and error metrics at k = 3 for a rank-5 model on users with at least 20 rows."""
-    return quality_report(tables.shelf_log(spark, data_dir))
+    return quality_report(tables.shelf_log_spread(spark, data_dir))
 
 
