@@ -130,22 +130,40 @@ SELECT user_id, n_scored, precision, average_precision, ndcg FROM ({PER_USER_SQL
 """
 
 
-def _metric(name: str):
-    def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return ranking.metric_value(scored_rows(spark, data_dir), name, K)
-
-    run.__name__ = name
-    run.__doc__ = f"{name} of the scored rows with k = {K}."
-    return run
-
-
-precision_at_k = _metric("precision_at_k")
-map_at_k = _metric("map_at_k")
-map_uncut = _metric("map_uncut")
-ndcg_at_k = _metric("ndcg_at_k")
-rmse_at_k = _metric("rmse_at_k")
-mae_at_k = _metric("mae_at_k")
-r2_at_k = _metric("r2_at_k")
+def precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision at 10 of the scored rows, averaged over users."""
+    return ranking.metric_value(scored_rows(spark, data_dir), "precision_at_k", K)
+
+
+def map_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean average precision at 10 of the scored rows."""
+    return ranking.metric_value(scored_rows(spark, data_dir), "map_at_k", K)
+
+
+def map_uncut(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean average precision over each user's whole predicted list (lists built with k = 10)."""
+    return ranking.metric_value(scored_rows(spark, data_dir), "map_uncut", K)
+
+
+def ndcg_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NDCG at 10 with binary relevance, averaged over users."""
+    return ranking.metric_value(scored_rows(spark, data_dir), "ndcg_at_k", K)
+
+
+def rmse_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Root mean squared error over each user's top 10 predicted rows, pooled."""
+    return ranking.metric_value(scored_rows(spark, data_dir), "rmse_at_k", K)
+
+
+def mae_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean absolute error over each user's top 10 predicted rows, pooled."""
+    return ranking.metric_value(scored_rows(spark, data_dir), "mae_at_k", K)
+
+
+def r2_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficient of determination over each user's top 10 predicted rows, pooled."""
+    return ranking.metric_value(scored_rows(spark, data_dir), "r2_at_k", K)
+
 
 PRECISION_AT_K_SQL = f"SELECT avg(precision) AS precision_at_k FROM ({PER_USER_SQL})"
 MAP_AT_K_SQL = f"SELECT avg(average_precision) AS map_at_k FROM ({PER_USER_SQL})"
