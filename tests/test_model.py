@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from recspark.operators import als_tuning, model, ranking
 from recspark.operators.item_mean_tuning import holdout_grid
+from tests.conftest import data_dir
 
 
 @pytest.fixture(scope="module")
@@ -107,3 +108,23 @@ def test_concurrent_fits_give_the_same_scores(spark, planted):
     serial = als_tuning.holdout_search(*args).collect()
     parallel = als_tuning.holdout_search(*args, parallel_fits=3).collect()
     assert serial == parallel
+
+
+def test_scored_rows_are_the_trained_test_rows_and_reload_is_identical(spark):
+    from recspark.jobs import modeling
+    from recspark.jobs.splits import TRAIN_VAL_TEST_SQL
+    from tests.conftest import bag, duck
+
+    folder = data_dir("odd")
+    predicted = modeling.als_predict(spark, folder)
+    sql = f"""
+    WITH l AS ({TRAIN_VAL_TEST_SQL}),
+    t AS (SELECT * FROM l WHERE split = 'train' AND user_id IS NOT NULL AND book_id IS NOT NULL AND rating IS NOT NULL)
+    SELECT user_id, book_id, rating FROM l
+    WHERE split = 'test' AND user_id IN (SELECT user_id FROM t) AND book_id IN (SELECT book_id FROM t)
+    """
+    want = bag(duck(folder).execute(sql).fetchall())
+    assert bag(predicted.select("user_id", "book_id", "rating").collect()) == want
+    both = modeling.model_roundtrip(spark, folder)
+    assert both.count() == len(want)
+    assert both.where("prediction_saved <> prediction_loaded").count() == 0
