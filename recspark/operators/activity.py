@@ -136,13 +136,14 @@ def activity_profile(
     counting users per activity level (a table of at most max_rows entries, far smaller than the user
     table) and taking the first level whose running user count reaches the median position.
     """
-    sizes = df.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.countDistinct(user).alias("n_users"),
-        F.countDistinct(item).alias("n_books"),
-    )
+    # Distinct users come from the per-user counts, so the raw scan needs only one distinct aggregate.
+    sizes = df.agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct(item).alias("n_books"))
     counts = rows_per_user(df, user)
-    figures = [F.min("n_rows").alias("min_rows"), F.max("n_rows").alias("max_rows")]
+    figures = [
+        F.count(F.lit(1)).alias("n_users"),
+        F.min("n_rows").alias("min_rows"),
+        F.max("n_rows").alias("max_rows"),
+    ]
     for name, op, t in cuts:
         cond = F.col("n_rows") >= t if op == ">=" else F.col("n_rows") > t
         figures.append(F.count(F.when(cond, True)).alias(name))
