@@ -128,3 +128,18 @@ def test_scored_rows_are_the_trained_test_rows_and_reload_is_identical(spark):
     both = modeling.model_roundtrip(spark, folder)
     assert both.count() == len(want)
     assert both.where("prediction_saved <> prediction_loaded").count() == 0
+
+
+def test_kfold_search_scores_every_fold_and_picks_one(spark, planted):
+    from recspark.operators import splits
+
+    folds = splits.kfold_split(planted, 2, test=0.2)
+    per_fold, best = als_tuning.kfold_search(folds, 2, als_tuning.Grid((2,), (0.05, 0.5)), "rmse", 5, parallel_fits=2)
+    cells = per_fold.collect()
+    assert sorted((r["config_id"], r["fold"]) for r in cells) == [(0, 0), (0, 1), (1, 0), (1, 1)]
+    rows = best.collect()
+    assert len([r for r in rows if r["is_best"]]) == 1
+    means = {r["config_id"]: r["mean_score"] for r in rows}
+    for cid, mean in means.items():
+        scores = [r["score"] for r in cells if r["config_id"] == cid and r["score"] is not None]
+        assert abs(mean - sum(scores) / len(scores)) < 1e-12
