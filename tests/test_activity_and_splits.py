@@ -117,3 +117,14 @@ def test_subset_job_reports_what_it_writes(spark, tmp_path):
     assert r["kept_users"] >= r["subset_users"]
     again, _ = run_subset_job(spark, data_dir("odd") + "/shelf_log.parquet", str(tmp_path / "subset"), 100, 0.5)
     assert again.count() == 1
+
+
+def test_retention_and_subset_size_laws(spark):
+    df = spark.read.parquet(data_dir("sf0.01") + "/shelf_log.parquet")
+    sweep = sorted(activity.retention_sweep(df, [5, 20, 100, 500]).collect(), key=lambda r: r["threshold"])
+    for a, b in zip(sweep, sweep[1:]):
+        assert b["kept_users"] <= a["kept_users"] and b["kept_rows"] <= a["kept_rows"]
+    sizes = sorted(sampling.subset_sizes(df, 20, [0.01, 0.1, 0.5, 1.0]).collect(), key=lambda r: r["fraction"])
+    for a, b in zip(sizes, sizes[1:]):
+        assert b["n_rows"] >= a["n_rows"] and b["n_users"] >= a["n_users"]
+    assert sizes[-1]["n_users"] == activity.active_users(df, 20).count()
