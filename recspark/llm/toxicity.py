@@ -171,10 +171,15 @@ def score_toxicity(docs: DataFrame, carry: dict, text: str, model: ToxicityModel
     return map_texts(docs, carry, F.col(text), score, "toxicity double")
 
 
+def fit_labelled(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The model of the documents that have a label, but for a fifth of them, which is held out."""
+    return fit(docs, labels.where(remainder("doc_id", 5) != 0), "doc_id", "text", "toxic")
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, learned from four fifths of the labelled ones; the rest is held out."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    model = fit(docs, labels.where(remainder("doc_id", 5) != 0), "doc_id", "text", "toxic")
+    model = fit_labelled(docs, labels)
     return score_toxicity(docs, {"doc_id": F.col("doc_id")}, "text", model).select(
         "doc_id",
         (remainder("doc_id", 5) == 0).alias("held_out"),
