@@ -133,7 +133,8 @@ def remove_repeated_lines(
         F.struct(*[c.alias(n) for n, c in carry.items()]).alias("carried"),
         F.col(text).alias("text"),
     )
-    joined = numbered.join(runs, "row_id", "left")
+    # Few or many runs: texts always meet them in a merge join, so that the job's needs grow evenly with its input.
+    joined = numbered.join(runs.hint("merge"), "row_id", "left")
 
     def delete(texts, rows):
         done = [_without(t, r) for t, r in zip(texts, rows.column("runs").to_pylist())]
