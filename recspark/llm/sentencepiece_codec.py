@@ -41,7 +41,7 @@ class Pieces:
         self.longest = max(map(len, self.ids))
         if any(MARK in p.lstrip(MARK) or "\n" in p for p in self.ids):
             raise ValueError("the model has pieces that cross the border of a word")
-        self.stands = lru_cache(1 << 20)(self._stands)
+        self.stands = lru_cache(1 << 18)(self._stands)
 
     def __reduce__(self):
         return Pieces, self.given
@@ -71,9 +71,12 @@ class Pieces:
             at = min(unions)[1]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
-    def _stands(self, before: str, piece: str) -> bool:
-        """Whether merging keeps the border between two pieces; with nothing before, whether it makes the piece."""
-        return self._merged(before + piece) == ([before, piece] if before else [piece])
+    def _stands(self, pair: int) -> bool:
+        """Whether merging keeps the border between two pieces, given as one number; the unknown piece is no piece."""
+        before, piece = (self.pieces[i] for i in divmod(pair, len(self.pieces)))
+        if before == self.pieces[self.unknown]:
+            return self._merged(piece) == [piece]
+        return self._merged(before + piece) == [before, piece]
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """The ids of each word; ``words`` must be sorted. A character that the model lacks becomes its UTF-8 bytes."""
@@ -85,8 +88,8 @@ class Pieces:
                 for start in range(max(0, end - self.longest), end):
                     piece = word[start:end]
                     if piece in self.ids:
-                        before = last[start] if last[start] in self.ids else ""
-                        if self.stands(before, piece):
+                        before = self.ids.get(last[start], self.unknown)
+                        if self.stands(before * len(self.pieces) + self.ids[piece]):
                             break
                 else:
                     piece = word[end - 1]
