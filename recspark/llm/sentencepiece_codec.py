@@ -38,7 +38,7 @@ class Pieces:
         special = {*byte_ids, *control, unknown}
         self.ids = {p: i for i, p in enumerate(pieces) if i not in special}
         self.scores = {p: scores[i] for p, i in self.ids.items()}
-        self.longest = max(map(len, self.ids))
+        self.endings = {p[i:] for p in self.ids for i in range(len(p))}
         if any(MARK in p.lstrip(MARK) or "\n" in p for p in self.ids):
             raise ValueError("the model has pieces that cross the border of a word")
         self.stands = lru_cache(1 << 18)(self._stands)
@@ -80,27 +80,36 @@ class Pieces:
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """The ids of each word; ``words`` must be sorted. A character that the model lacks becomes its UTF-8 bytes."""
+        ids, endings, stands, count = self.ids, self.endings, self.stands, len(self.pieces)
         out, last, previous = [], [""], ""
         for word in words:
-            shared = len(os.path.commonprefix((previous, word)))
+            shared = 0
+            for a, b in zip(previous, word):
+                if a != b:
+                    break
+                shared += 1
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - self.longest), end):
-                    piece = word[start:end]
-                    if piece in self.ids:
-                        before = self.ids.get(last[start], self.unknown)
-                        if self.stands(before * len(self.pieces) + self.ids[piece]):
-                            break
+                ending, start = [], end - 1
+                while start >= 0 and (tail := word[start:end]) in endings:
+                    if tail in ids:
+                        ending.append((start, tail))
+                    start -= 1
+                for start, piece in reversed(ending):
+                    if stands(ids.get(last[start], self.unknown) * count + ids[piece]):
+                        break
                 else:
                     piece = word[end - 1]
                 last.append(piece)
-            ids, end = [], len(word)
+            path, end = [], len(word)
             while end:
                 piece = last[end]
-                known = self.ids.get(piece)
-                ids += [known] if known is not None else [self.byte_ids[b] for b in reversed(piece.encode())]
+                if piece in ids:
+                    path.append(ids[piece])
+                else:
+                    path += [self.byte_ids[b] for b in reversed(piece.encode())]
                 end -= len(piece)
-            out.append(ids[::-1])
+            out.append(path[::-1])
             previous = word
         return out
 
@@ -157,7 +166,7 @@ def decode_pieces(encoded: DataFrame, pieces_column: str, name: str, pieces: Pie
     def run(batches):
         for batch in batches:
             lists = batch.column(pieces_column)
-            texts = [None if not x.is_valid else shared.value.decode(x.values.to_numpy()) for x in lists]
+            texts = [shared.value.decode(x.values.to_numpy()) if x.is_valid else None for x in lists]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, name])
 
     return encoded.mapInArrow(run, StructType([*encoded.schema, StructField(name, StringType())]))
