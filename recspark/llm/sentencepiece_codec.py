@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 import re
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -21,11 +21,13 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from recspark.llm.texts import map_texts, read_table
 
 MARK = "▁"
+# Answers about pairs of pieces that a task remembers.
+KNOWN_PAIRS = 1 << 18
 MODEL_FILE = "piece_bpe_32k.model"
 
 
@@ -41,7 +43,7 @@ class Pieces:
         self.endings = {p[i:] for p in self.ids for i in range(len(p))}
         if any(MARK in p.lstrip(MARK) or "\n" in p for p in self.ids):
             raise ValueError("the model has pieces that cross the border of a word")
-        self.stands = lru_cache(1 << 18)(self._stands)
+        self.known: dict[int, bool] = {}
 
     def __reduce__(self):
         return Pieces, self.given
@@ -73,14 +75,18 @@ class Pieces:
 
     def _stands(self, pair: int) -> bool:
         """Whether merging keeps the border between two pieces, given as one number; the unknown piece is no piece."""
-        before, piece = (self.pieces[i] for i in divmod(pair, len(self.pieces)))
-        if before == self.pieces[self.unknown]:
-            return self._merged(piece) == [piece]
-        return self._merged(before + piece) == [before, piece]
+        if (answer := self.known.get(pair)) is None:
+            before, piece = (self.pieces[i] for i in divmod(pair, len(self.pieces)))
+            alone = before == self.pieces[self.unknown]
+            answer = self._merged(piece) == [piece] if alone else self._merged(before + piece) == [before, piece]
+            if len(self.known) >= KNOWN_PAIRS:
+                self.known.clear()
+            self.known[pair] = answer
+        return answer
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """The ids of each word; ``words`` must be sorted. A character that the model lacks becomes its UTF-8 bytes."""
-        ids, endings, stands, count = self.ids, self.endings, self.stands, len(self.pieces)
+        ids, endings, stands, count = self.ids, self.endings, self._stands, len(self.pieces)
         out, last, previous = [], [""], ""
         for word in words:
             shared = 0
@@ -145,18 +151,31 @@ class Pieces:
         whole = b"".join(map(self.spelled.__getitem__, ids))
         return whole.removeprefix(b" ").decode(errors="replace")
 
+    def decode_all(self, lists: pa.Array) -> pa.Array:
+        return pa.array([self.decode(x.values.to_numpy()) if x.is_valid else None for x in lists], pa.string())
+
 
 # A word with the spaces before it, a line break, or spaces that no word follows.
 _WORDS = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
 
 
-def encode_texts(docs: DataFrame, carry: dict[str, Column], text: str, pieces: Pieces) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, carry: dict[str, Column], text: str, pieces: Pieces, decoded: str | None = None
+) -> DataFrame:
     """The carried columns and ``pieces``, the ids of each text: null for a null text, none for an empty one.
 
+    With ``decoded``, a column of that name has the text decoded from the ids.
+
     The character U+2581 stands for a space in these models, so a text that has it decodes with a space there.
     """
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
-    return map_texts(docs, carry, F.col(text), lambda t: {"pieces": shared.value.encode(t)}, "pieces array<int>")
+
+    def encode(texts):
+        ids = shared.value.encode(texts)
+        return {"pieces": ids} | ({decoded: shared.value.decode_all(ids)} if decoded else {})
+
+    added = [StructField("pieces", ArrayType(IntegerType()))] + [StructField(decoded, StringType())] * bool(decoded)
+    return map_texts(docs, carry, F.col(text), encode, StructType(added))
 
 
 def decode_pieces(encoded: DataFrame, pieces_column: str, name: str, pieces: Pieces) -> DataFrame:
@@ -166,8 +185,7 @@ def decode_pieces(encoded: DataFrame, pieces_column: str, name: str, pieces: Pie
     def run(batches):
         for batch in batches:
             lists = batch.column(pieces_column)
-            texts = [shared.value.decode(x.values.to_numpy()) if x.is_valid else None for x in lists]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, name])
+            yield pa.RecordBatch.from_arrays([*batch.columns, shared.value.decode_all(lists)], [*batch.schema.names, name])
 
     return encoded.mapInArrow(run, StructType([*encoded.schema, StructField(name, StringType())]))
 
@@ -180,5 +198,5 @@ def load_pieces(tokenizer_dir: str | None = None) -> Pieces:
 def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document as SentencePiece ids, and the text decoded from them."""
     pieces = load_pieces(tokenizer_dir)
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), {"doc_id": F.col("doc_id")}, "text", pieces)
-    return decode_pieces(encoded, "pieces", "text", pieces)
+    docs = read_table(spark, data_dir, "documents")
+    return encode_texts(docs, {"doc_id": F.col("doc_id")}, "text", pieces, decoded="text")

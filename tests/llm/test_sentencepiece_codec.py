@@ -36,4 +36,6 @@ def test_tables(spark):
     docs = spark.createDataFrame(rows, "id long, body string, pieces string")
     done = decode_pieces(encode_texts(docs, {"id": F.col("id")}, "body", pieces), "pieces", "back", pieces)
     assert sorted((r.back or "", r.pieces is None) for r in done.collect()) == [("", False), ("", True), ("Hello  world", False), ("Hello  world", False)]
+    both = encode_texts(docs, {"id": F.col("id")}, "body", pieces, decoded="back")
+    assert sorted(map(repr, both.collect())) == sorted(map(repr, done.collect()))
     assert decode_pieces(encode_texts(docs.limit(0), {"id": F.col("id")}, "body", pieces), "pieces", "back", pieces).count() == 0
