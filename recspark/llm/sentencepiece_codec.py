@@ -174,7 +174,9 @@ def encode_texts(
         ids = shared.value.encode(texts)
         return {"pieces": ids} | ({decoded: shared.value.decode_all(ids)} if decoded else {})
 
-    added = [StructField("pieces", ArrayType(IntegerType()))] + [StructField(decoded, StringType())] * bool(decoded)
+    added = [StructField("pieces", ArrayType(IntegerType()))]
+    if decoded:
+        added.append(StructField(decoded, StringType()))
     return map_texts(docs, carry, F.col(text), encode, StructType(added))
 
 
