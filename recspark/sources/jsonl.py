@@ -22,18 +22,23 @@ def _field(path: str, json_type: str, spark_type: str) -> Column:
     return F.when(F.schema_of_variant(value) == json_type, F.try_variant_get(F.col(_V), path, spark_type))
 
 
-def _is_object(line: Column) -> Column:
-    t = F.trim(line)
-    return (
-        t.startswith("{")
-        & t.endswith("}")
-        & F.col(_V).isNotNull()
-        & F.schema_of_variant(F.col(_V)).startswith("OBJECT")
-    )
+# White space around a JSON value.
+_SPACE = " \t\r\n"
+# Follows the line inside an array. A complete value leaves it in second place; anything after the value does not.
+_END = 7919
+
+
+def _is_blank(line: Column) -> Column:
+    return F.btrim(line, F.lit(_SPACE)) == ""
 
 
 def _parsed(lines: DataFrame, line_col: str) -> DataFrame:
-    return lines.withColumn(_V, F.try_parse_json(F.col(line_col)))
+    """The line's value in column ``_v`` if it is one complete JSON object, else null."""
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col(line_col), F.lit(f",{_END}]")))
+    part = lambda i, kind: F.try_variant_get(F.col(_V), f"$[{i}]", kind)
+    alone = (part(1, "int") == _END) & part(2, "variant").isNull()
+    is_object = F.schema_of_variant(part(0, "variant")).startswith("OBJECT")
+    return lines.withColumn(_V, whole).withColumn(_V, F.when(alone & is_object, part(0, "variant")))
 
 
 def scan_records(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -42,7 +47,7 @@ def scan_records(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...]
     ``keep`` names input columns copied through (the line id by default).
     """
     parsed = _parsed(lines, line_col)
-    return parsed.where(_is_object(F.col(line_col))).select(
+    return parsed.where(F.col(_V).isNotNull()).select(
         *keep,
         _field("$.user_id", "STRING", "string").alias("user_id"),
         _field("$.book_id", "STRING", "string").alias("book_id"),
@@ -55,7 +60,7 @@ def scan_records(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...]
 def malformed_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Lines that are not blank and are not one complete JSON object, with their input columns."""
     parsed = _parsed(lines, line_col)
-    return parsed.where((F.trim(F.col(line_col)) != "") & ~_is_object(F.col(line_col))).drop(_V)
+    return parsed.where(~_is_blank(F.col(line_col)) & F.col(_V).isNull()).drop(_V)
 
 
 def normalize_records(records: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -81,11 +86,6 @@ def head_records(records: DataFrame, n: int, order: str = "line_id") -> DataFram
     return records.orderBy(order).limit(n)
 
 
-def read_jsonl_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw JSON-lines text files as a DataFrame with one ``line`` column."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
-
-
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     """A stored table of raw lines (line_id, line)."""
     return spark.read.schema(LINES).parquet(path)

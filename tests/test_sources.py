@@ -129,3 +129,12 @@ def test_int_field_rules(spark):
     df = spark.createDataFrame([(" 12 ",), ('"7"',), ("+3",), ("-0",), ("2147483648",), ('""',), ("1e3",)], "f string")
     got = [r[0] for r in df.select(csv_lines.int_field(F.col("f"))).collect()]
     assert got == [12, 7, 3, 0, None, None, None]
+
+
+def test_a_line_is_one_complete_json_object_with_any_white_space_around(spark):
+    good = ['{"user_id": "a"}', '\t{"user_id": "a"}\r', ' {"user_id": "a", "x": [1, {"y": "}{"}]} ', "{}"]
+    bad = ['{"user_id": "a"}{"user_id": "b"}', '{"user_id": "a"},{"user_id": "b"}', '{"user_id": "a"}]', '{"a": 1}] {}', "[{}]", "7", "null", "{", "{},"]
+    blank = ["", " ", "\t", " \r\t"]
+    df = spark.createDataFrame(list(enumerate(good + bad + blank)), "line_id long, line string")
+    assert {r["line_id"] for r in jsonl.scan_records(df).collect()} == set(range(len(good)))
+    assert {r["line"] for r in jsonl.malformed_lines(df).collect()} == set(bad)
