@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 from recspark.columns import DEFAULT, Columns
 from recspark.operators import encoding
 
+# How many blocks ALS cuts users and items into: about the cores of the cluster. The factors depend on it, so it is a
+# setting and not derived from the cluster or the data.
+BLOCKS_SETTING, DEFAULT_BLOCKS = "spark.recspark.als.blocks", 10
+
 _U, _I = "_user_index", "_item_index"
 
 
@@ -32,11 +36,11 @@ class ALSConfig:
     reg_param: float = 0.1
     max_iter: int = 5
     seed: int = 123
-    blocks: int = 10
+    blocks: int | None = None  # of users and of items; by default the session's setting BLOCKS_SETTING
     checkpoint_interval: int = 10
 
     def validate(self) -> None:
-        if self.rank < 1 or self.max_iter < 1 or self.blocks < 1:
+        if self.rank < 1 or self.max_iter < 1 or (self.blocks is not None and self.blocks < 1):
             raise ValueError("rank, max_iter and blocks must be positive")
         if self.reg_param < 0:
             raise ValueError("reg_param must be non-negative")
@@ -123,12 +127,13 @@ def fit_encoded(encoded_train: DataFrame, encoder: IdEncoder, config: ALSConfig
     config.validate()
     cols = encoder.cols
     rows = encoded_train.select(_U, _I, F.col(cols.rating).cast("float").alias("_rating"))
+    blocks = config.blocks or int(rows.sparkSession.conf.get(BLOCKS_SETTING, str(DEFAULT_BLOCKS)))
     als = ALS(
         rank=config.rank,
         maxIter=config.max_iter,
         regParam=config.reg_param,
-        numUserBlocks=config.blocks,
-        numItemBlocks=config.blocks,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         implicitPrefs=False,
         nonnegative=True,
         seed=config.seed,

@@ -143,3 +143,30 @@ def test_kfold_search_scores_every_fold_and_picks_one(spark, planted):
     for cid, mean in means.items():
         scores = [r["score"] for r in cells if r["config_id"] == cid and r["score"] is not None]
         assert abs(mean - sum(scores) / len(scores)) < 1e-12
+
+
+def test_refit_counts_scored_rows_without_a_rating(spark, planted):
+    test = spark.createDataFrame(
+        [(1, 1, 3), (2, 2, None), (3, 3, 1), (999, 1, 2), (1, 999, None)], "user_id int, book_id int, rating int"
+    )
+    _, result = als_tuning.refit_and_test(planted, test, 2, 0.1, "rmse", 10)
+    row = result.first()
+    assert row["n_scored"] == 3 and row["test_score"] is not None
+
+
+def test_block_count_comes_from_the_session(spark, planted, monkeypatch):
+    seen = []
+
+    class Recorder(model.ALS):
+        def fit(self, rows):
+            seen.append((self.getNumUserBlocks(), self.getNumItemBlocks()))
+            return super().fit(rows)
+
+    monkeypatch.setattr(model, "ALS", Recorder)
+    spark.conf.set(model.BLOCKS_SETTING, "3")
+    try:
+        model.fit(planted)
+        model.fit(planted, model.ALSConfig(blocks=4))
+    finally:
+        spark.conf.unset(model.BLOCKS_SETTING)
+    assert seen == [(3, 3), (4, 4)]
