@@ -6,7 +6,8 @@ spreads the large side's rows of each hot key over several buckets and copies th
 key into every bucket, so each task receives a bounded slice.
 
 Hot keys come from a per-key count table the caller usually has already (an activity count, an item's
-training count). ``hot_keys`` keeps at most ``max_keys`` of them, which bounds the table that is broadcast.
+training count). A key is hot from a row budget on, or from a fixed share of all rows where that is more. Fewer keys than
+one over that share can reach it, which bounds the table that is broadcast without leaving any hot key out.
 """
 
 from __future__ import annotations
@@ -32,18 +33,16 @@ def hot_keys(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     max_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
-    """The largest keys of a count table with more than ``rows_per_bucket`` rows, with their bucket counts.
+    """All keys with more rows than ``rows_per_bucket`` and than 1 / ``max_keys`` of the total, with their bucket counts.
 
-    At most ``max_keys`` rows are returned (the biggest keys first), so the result is safe to broadcast.
+    Fewer than ``max_keys`` keys can have that share of the rows, so the result is safe to broadcast.
     A key with n rows gets ceil(n / rows_per_bucket) buckets.
     """
     if rows_per_bucket < 1 or max_keys < 1:
         raise ValueError("rows_per_bucket and max_keys must be positive")
-    return (
-        counts.where(F.col(count_col) > rows_per_bucket)
-        .orderBy(F.col(count_col).desc())
-        .limit(max_keys)
-        .select(*keys, F.ceil(F.col(count_col) / F.lit(rows_per_bucket)).cast("int").alias(_HOT))
+    share = counts.agg(F.sum(count_col) / max_keys).scalar()
+    return counts.where((F.col(count_col) > rows_per_bucket) & (F.col(count_col) > share)).select(
+        *keys, F.ceil(F.col(count_col) / F.lit(rows_per_bucket)).cast("int").alias(_HOT)
     )
 
 

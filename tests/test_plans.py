@@ -39,9 +39,13 @@ def test_salted_join_spreads_a_hot_key_over_buckets(spark):
     assert tagged.distinct().count() > 4
 
 
-def test_hot_keys_is_bounded(spark):
-    counts = spark.createDataFrame([(k, 1000 + k) for k in range(100)], "k int, n long")
-    assert hot_keys(counts, ["k"], "n", rows_per_bucket=10, max_keys=7).count() == 7
+def test_hot_keys_are_bounded_and_complete(spark):
+    counts = spark.createDataFrame([(k, 2 ** min(k, 20)) for k in range(24)], "k int, n long")
+    total = sum(2 ** min(k, 20) for k in range(24))
+    for most in (1, 3, 7, 100, 10**7):
+        hot = {r["k"] for r in hot_keys(counts, ["k"], "n", rows_per_bucket=10, max_keys=most).collect()}
+        assert hot == {k for k in range(24) if 2 ** min(k, 20) > max(10, total / most)}
+        assert len(hot) < most or most == 1 and not hot
 
 
 def test_global_index_is_dense_and_ordered_on_many_partitions(spark):
