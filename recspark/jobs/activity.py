@@ -142,7 +142,7 @@ def activity_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of a seeded quarter of the users."""
-    return sampling.sample_users(tables.shelf_log_spread(spark, data_dir), FRACTION, SEED)
+    return sampling.sample_users(tables.shelf_log(spark, data_dir), FRACTION, SEED)
 
 
 SAMPLE_USERS_SQL = f"""
@@ -152,7 +152,7 @@ SELECT * FROM shelf_log WHERE user_id IS NOT NULL AND {u_user_sql('sample')} < 0
 
 def active_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of a seeded quarter of the users with at least 20 rows."""
-    return sampling.active_subset(tables.shelf_log_spread(spark, data_dir), THRESHOLD, FRACTION, SEED)
+    return sampling.active_subset(tables.shelf_log(spark, data_dir), THRESHOLD, FRACTION, SEED)
 
 
 ACTIVE_SUBSET_SQL = f"""

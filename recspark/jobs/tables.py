@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recspark.plans.parallelism import spread
 from recspark.sources.jsonl import read_line_table
 from recspark.sources.parquet import read_stored, read_typed
 
@@ -18,12 +17,6 @@ def shelf_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_typed(spark, path(data_dir, "shelf_log"))
 
 
-def shelf_log_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The interaction log for jobs that hash every row: spread over the cores when the files yield
-    fewer partitions than the session's parallelism (a no-op for any large table)."""
-    return spread(shelf_log(spark, data_dir))
-
-
 def shelf_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw CSV export as (line_id, line)."""
     return read_line_table(spark, path(data_dir, "shelf_csv"))
