@@ -211,7 +211,7 @@ def error_metrics(scored: DataFrame, k: int = 10, cols: Columns = DEFAULT, by: S
         exact_sum(F.abs(err)).alias("_sae"),
         F.count(F.lit(1)).cast(whole).alias("_n"),
         F.sum(F.col(cols.rating).cast(whole)).alias("_sr"),
-        F.sum((F.col(cols.rating) * F.col(cols.rating)).cast(whole)).alias("_sr2"),
+        F.sum((F.col(cols.rating).cast("long") * F.col(cols.rating).cast("long")).cast(whole)).alias("_sr2"),
     )
     # n * total sum of squares, exact: n * sum(r^2) - (sum r)^2 over integer ratings.
     n_sst = F.col("_n") * F.col("_sr2") - F.col("_sr") * F.col("_sr")

@@ -65,15 +65,15 @@ def score_item_mean(
 def scored_row_counts(train: DataFrame, test: DataFrame, cols: Columns = DEFAULT) -> DataFrame:
     """One row: test rows, those with a null item or rating, cold ones (item never rated in train), scored.
 
-    Uses a left join to the per-item statistics, so n_test = n_null + n_cold + n_scored by construction.
+    Test rows are counted by item before they meet the training items, so a very popular item is one row in the join.
     """
-    stats = item_stats(train, cols).select(cols.item, F.lit(True).alias("_known"))
-    hot = hot_keys(item_stats(train, cols), [cols.item], COUNT)
-    tagged = salted_join(test.select(cols.item, cols.rating), stats, [cols.item], "left", hot=hot)
+    known = item_stats(train, cols).select(cols.item, F.lit(True).alias("_known"))
     is_null = F.col(cols.item).isNull() | F.col(cols.rating).isNull()
-    return tagged.agg(
-        F.count(F.lit(1)).alias("n_test"),
-        F.count(F.when(is_null, True)).alias("n_null"),
-        F.count(F.when(~is_null & F.col("_known").isNull(), True)).alias("n_cold"),
-        F.count(F.when(~is_null & F.col("_known").isNotNull(), True)).alias("n_scored"),
+    counts = test.groupBy(cols.item, is_null.alias("_null")).agg(F.count(F.lit(1)).alias("_n"))
+    total = lambda rows: F.coalesce(F.sum(F.when(rows, F.col("_n"))), F.lit(0))
+    return counts.join(known, cols.item, "left").agg(
+        total(F.lit(True)).alias("n_test"),
+        total(F.col("_null")).alias("n_null"),
+        total(~F.col("_null") & F.col("_known").isNull()).alias("n_cold"),
+        total(~F.col("_null") & F.col("_known").isNotNull()).alias("n_scored"),
     )

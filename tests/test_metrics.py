@@ -119,3 +119,8 @@ def test_list_winner_per_metric(spark):
     out = hist.select("model_path", tuning.list_winner(F.col("scores"), F.col("metric")).alias("w")).collect()
     got = {r["model_path"]: (r["w"]["rank"] if r["w"] else None) for r in out}
     assert got == {"a": 10, "b": 15, "c": None}
+
+
+def test_large_ratings_do_not_overflow(spark):
+    rows = spark.createDataFrame([(1, 1, 50_000, 50_000.0), (1, 2, 0, 0.0)], SCHEMA)
+    assert ranking.error_metrics(rows, 2).first()["r2"] == 1.0
