@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,7 +13,7 @@ from recspark.jobs import tables
 from recspark.session import scratch_path
 from recspark.sources import csv_lines, jsonl
 from recspark.sources.parquet import read_typed, write_overwrite
-from recspark.sources.schemas import INTERACTIONS
+from recspark.sources.schemas import INTERACTIONS, INTERACTIONS_TEXT
 
 HEAD_N = 100
 
@@ -170,33 +172,35 @@ FROM ({JSONL_SCAN_SQL})
 _TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in INTERACTION_COLUMNS])
 
 
+# Quotes are doubled inside a quoted value, and only a line feed ends a row.
+_CSV_FORMAT = {
+    "header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"', "lineSep": "\n",
+}
+# A file with line breaks inside values is read by one task, so files are kept small.
+CSV_ROWS_PER_FILE = 1_000_000
+
+
 def write_interaction_csv(df: DataFrame, target: str) -> None:
-    """Write the five interaction columns as CSV with one header line, replacing ``target``.
+    """Write the five interaction columns as CSV with one header line a file, replacing ``target``.
 
-    Values are written exactly (white space kept); nulls and empty text are empty fields.
+    Values are written exactly, white space and line breaks included. A null is an empty field, empty text a quoted one.
     """
     (
         df.select(*INTERACTION_COLUMNS)
         .write.mode("overwrite")
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", "")
-        .option("emptyValue", "")
+        .options(**_CSV_FORMAT, nullValue="", emptyValue='""', maxRecordsPerFile=CSV_ROWS_PER_FILE)
         .csv(target)
     )
 
 
-def read_interaction_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read interaction CSV with a header as five text columns, an empty field as null."""
-    return (
-        spark.read.schema(_TEXT_SCHEMA)
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", "")
-        .csv(path)
-    )
+def read_interaction_csv(spark: SparkSession, path: str, schema: T.StructType = _TEXT_SCHEMA) -> DataFrame:
+    """Read interaction CSV with a header, by default as five text columns; fields bind by position.
+
+    An empty field is null and a quoted empty one is empty text. The reader tells them apart by a text that it puts in
+    place of missing values; a new random one each time can't occur in the data.
+    """
+    missing = uuid.uuid4().hex
+    return spark.read.schema(schema).options(**_CSV_FORMAT, multiLine=True, nullValue=missing, emptyValue="").csv(path)
 
 
 def convert_jsonl_to_csv(lines: DataFrame, target: str) -> DataFrame:
@@ -212,12 +216,23 @@ def jsonl_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 JSONL_TO_CSV_SQL = f"""
-SELECT nullif(user_id, '') AS user_id, nullif(book_id, '') AS book_id,
+SELECT user_id, book_id,
        CAST(is_read AS VARCHAR) AS is_read, CAST(rating AS VARCHAR) AS rating, CAST(is_reviewed AS VARCHAR) AS is_reviewed
 FROM ({NORMALIZE_RECORDS_SQL})
 """
 
 
+def reviews_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review file as a typed table with text ids, made from its interaction CSV and read back."""
+    csv, target = scratch_path(spark, "reviews-csv"), scratch_path(spark, "reviews")
+    convert_jsonl_to_csv(tables.review_json(spark, data_dir), csv)
+    write_overwrite(read_interaction_csv(spark, csv, INTERACTIONS_TEXT), target)
+    return read_typed(spark, target, INTERACTIONS_TEXT)
+
+
+REVIEWS_TO_PARQUET_SQL = f"SELECT user_id, book_id, is_read, rating, is_reviewed FROM ({NORMALIZE_RECORDS_SQL})"
+
+
 # ---------------------------------------------------------------- typed Parquet
 
 

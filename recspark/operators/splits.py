@@ -27,7 +27,9 @@ from recspark.functions.hashing import (
     SALT_SPLIT,
     seeded_uniform,
 )
+from recspark.operators.encoding import key_counts
 from recspark.plans.ordering import positions_within
+from recspark.plans.skew import hot_keys, salted_join
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 
@@ -61,10 +63,12 @@ def held_out(user: str = "user_id", item: str = "book_id", seed: int = DEFAULT_S
 _G, _H, _GROUP = "_g", "_h", "_group"
 
 
-def split_users(df: DataFrame, seed: int = DEFAULT_SEED, user: str = "user_id") -> DataFrame:
-    """(user, split) for every distinct non-null user."""
+def split_users(
+    df: DataFrame, seed: int = DEFAULT_SEED, user: str = "user_id", train: float = 0.6, validation: float = 0.2
+) -> DataFrame:
+    """(user, split) for every distinct non-null user; what the two weights leave is test."""
     users = df.select(user).where(F.col(user).isNotNull()).distinct()
-    return users.select(user, user_split(user, seed).alias("split"))
+    return users.select(user, user_split(user, seed, train, validation).alias("split"))
 
 
 def holdout_rows(df: DataFrame, users_split: str, seed: int = DEFAULT_SEED, user: str = "user_id", item: str = "book_id") -> DataFrame:
@@ -73,6 +77,14 @@ def holdout_rows(df: DataFrame, users_split: str, seed: int = DEFAULT_SEED, user
     return mine.withColumn("held_out", held_out(user, item, seed))
 
 
+def holdout_of_users(
+    df: DataFrame, users: DataFrame, seed: int = DEFAULT_SEED, user: str = "user_id", item: str = "book_id"
+) -> DataFrame:
+    """Rows of the users listed in the table ``users``, with a ``held_out`` flag that is true for about half of each."""
+    hot = hot_keys(key_counts(df, user), [user], "_rows")
+    return salted_join(df, users.select(user), [user], "left_semi", hot=hot).withColumn("held_out", held_out(user, item, seed))
+
+
 def train_val_test(
     df: DataFrame,
     seed: int = DEFAULT_SEED,
@@ -169,13 +181,17 @@ def alternating_split_shuffled(
 ) -> DataFrame:
     """Exact halves in a seeded random order: u('shuffle', user, item) first, then the row's columns."""
     cols = [c for c in df.columns if c != user]
-    order = [seeded_uniform(SALT_SHUFFLE, user, item, seed=seed).asc()] + [F.col(c).asc_nulls_first() for c in cols]
-    return alternating_split(df, order=order, user=user, columns=cols)
+    hashed = df.withColumn(_H, seeded_uniform(SALT_SHUFFLE, user, item, seed=seed))
+    order = [F.col(_H).asc()] + [F.col(c).asc_nulls_first() for c in cols]
+    return alternating_split(hashed, order=order, user=user, columns=cols).drop(_H)
 
 
-def holdout_exact_half(df: DataFrame, seed: int = DEFAULT_SEED, user: str = "user_id") -> DataFrame:
+def holdout_exact_half(
+    df: DataFrame, seed: int = DEFAULT_SEED, user: str = "user_id", train: float = 0.6, validation: float = 0.2
+) -> DataFrame:
     """Train / validation / test labels where held-out users give up exactly their even positions."""
+    _check_weights(train, validation)
     halves = alternating_split(df, user=user).withColumn(_G, seeded_uniform(SALT_SPLIT, user, seed=seed))
-    label = _label(F.col(_G), 0.6, 0.2)
+    label = _label(F.col(_G), train, validation)
     split = F.when((label != TRAIN) & (F.col("half") == "even"), label).otherwise(F.lit(TRAIN))
     return halves.withColumn("split", split).drop("position", "half", _G)

@@ -90,19 +90,18 @@ def positions_within(
     """Add ``name``: 1, 2, ... within each group in ``order``, skew-safe for groups of any size.
 
     Rows are range-partitioned on (group, order), so a very large group is split across tasks. Within a
-    partition a row's position comes from a window over (partition, group); rows of the group in earlier
-    partitions are added as a carried count computed on a table with one row per (partition, group).
+    partition a group's rows stand together, so a row's position is its distance from the group's first row there;
+    rows of the group in earlier partitions are added as a carried count, computed on a table with one row per
+    (partition, group).
     """
     group = list(group)
     cols = [F.col(c) for c in group] + [F.col(c) if isinstance(c, str) else c for c in order]
     tagged = _tag(_sorted(df, cols, partitions))
-    local = tagged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(_PID, *group).orderBy(_MID))
-    )
-    counts = tagged.groupBy(_PID, *group).agg(F.count(F.lit(1)).alias("_n"))
+    counts = tagged.groupBy(_PID, *group).agg(F.count(F.lit(1)).alias("_n"), F.min(_MID).alias("_first"))
     earlier = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     carry = counts.select(
-        _PID, *group, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_carry")
+        _PID, *group, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_carry")
     )
-    out = local.join(carry, [_PID] + group).withColumn(name, (F.col("_local") + F.col("_carry")).cast("int"))
+    position = F.col(_MID) - F.col("_first") + 1 + F.col("_carry")
+    out = tagged.join(carry, [_PID] + group).withColumn(name, position.cast("int"))
     return out.select(*df.columns, name)

@@ -41,10 +41,12 @@ def _parsed(lines: DataFrame, line_col: str) -> DataFrame:
     return lines.withColumn(_V, whole).withColumn(_V, F.when(alone & is_object, part(0, "variant")))
 
 
-def scan_records(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+def scan_records(
+    lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("line_id",), more: tuple[str, ...] = ()
+) -> DataFrame:
     """One row per line that is a complete JSON object, with the five declared review fields.
 
-    ``keep`` names input columns copied through (the line id by default).
+    ``keep`` names input columns copied through (the line id by default), ``more`` further text fields to read.
     """
     parsed = _parsed(lines, line_col)
     return parsed.where(F.col(_V).isNotNull()).select(
@@ -54,9 +56,21 @@ def scan_records(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...]
         _field("$.is_read", "BOOLEAN", "boolean").alias("is_read"),
         _field("$.rating", "BIGINT", "int").alias("rating"),
         _field("$.review_text_incomplete", "STRING", "string").alias("review_text_incomplete"),
+        *[_field(f"$.{name}", "STRING", "string").alias(name) for name in more],
     )
 
 
+_DATE = r"^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) ([A-Z][a-z]{2} \d{2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4})$"
+
+
+def record_time(text: Column) -> Column:
+    """The instant of a date such as 'Mon Aug 01 13:41:57 -0700 2016', whatever weekday it names.
+
+    Null for a missing or impossible date and for one written in another way.
+    """
+    return F.try_to_timestamp(F.nullif(F.regexp_extract(text, _DATE, 1), F.lit("")), F.lit("MMM dd HH:mm:ss Z yyyy"))
+
+
 def malformed_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Lines that are not blank and are not one complete JSON object, with their input columns."""
     parsed = _parsed(lines, line_col)

@@ -43,14 +43,14 @@ INDEXED = T.StructType(
     ]
 )
 
-# Parsed review record: the five fields a JSON line contributes.
-REVIEW_RECORD = T.StructType(
+# Interactions with text ids, as review records and the CSV made of them hold them.
+INTERACTIONS_TEXT = T.StructType(
     [
         T.StructField("user_id", T.StringType()),
         T.StructField("book_id", T.StringType()),
-        T.StructField("is_read", T.BooleanType()),
+        T.StructField("is_read", T.IntegerType()),
         T.StructField("rating", T.IntegerType()),
-        T.StructField("review_text_incomplete", T.StringType()),
+        T.StructField("is_reviewed", T.IntegerType()),
     ]
 )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from recspark.jobs import activity, catalog, encoding, evaluation, ingest, splits, tuning
+from recspark.jobs import activity, catalog, encoding, evaluation, ingest, reviews, splits, tuning
 from tests.conftest import assert_same_bag, data_dir
 
 CASES = [
@@ -69,6 +69,9 @@ CASES = [
     (catalog, "cold_start_report"),
     (activity, "user_rating_profile"),
     (catalog, "rating_distribution"),
+    (ingest, "reviews_to_parquet"),
+    (reviews, "reading_timeline"),
+    (reviews, "current_reviews"),
 ]
 
 
