@@ -15,7 +15,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recspark.columns import Columns
 from recspark.jobs import tables
 from recspark.jobs.activity import SEED
 from recspark.jobs.encoding import run_index_job
@@ -89,10 +88,9 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "model")
     fitted.save(path)
     loaded = model.RatingModel.load(spark, path)
-    keyed = test.withColumn("_row", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
-    before = fitted.predict(keyed).select("_row", "user_id", "book_id", F.col("prediction").alias("prediction_saved"))
-    after = loaded.predict(keyed).select("_row", F.col("prediction").alias("prediction_loaded"))
-    return before.join(after, "_row").select("user_id", "book_id", "prediction_saved", "prediction_loaded")
+    once = fitted.predict(test).withColumnRenamed("prediction", "prediction_saved")
+    both = loaded.predict(once).withColumnRenamed("prediction", "prediction_loaded")
+    return both.select("user_id", "book_id", "prediction_saved", "prediction_loaded")
 
 
 def _holdout_search(spark: SparkSession, rows: DataFrame, exp: Experiment) -> DataFrame:
@@ -119,24 +117,22 @@ def _indexed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_typed(spark, target, INDEXED)
 
 
-_INDEX_COLS = Columns(user="user_id_index", item="book_id_index")
-
-
-def _cv_search(indexed: DataFrame, exp: Experiment) -> tuple[DataFrame, DataFrame, DataFrame]:
-    folds = splits.kfold_split(indexed, exp.folds, SEED).persist(StorageLevel.MEMORY_AND_DISK)
-    per_fold, best = als_tuning.kfold_search(
-        folds, exp.folds, exp.grid, exp.metric, exp.k, exp.base, _INDEX_COLS, parallel_fits=exp.parallel_fits
+def _cv_search(indexed: DataFrame, exp: Experiment) -> tuple[DataFrame, model.IdEncoder, DataFrame]:
+    """The rows with their validation fold, the dictionaries behind their indexes, and the scored grid."""
+    rows = model.already_encoded(indexed, "user_id_index", "book_id_index")
+    encoder = model.IdEncoder.of_indexed(rows)
+    rows = splits.with_fold_validation_group(rows, als_tuning.FOLD, k=exp.folds, seed=SEED)
+    _, best = als_tuning.kfold_search(
+        rows, exp.folds, exp.grid, exp.metric, exp.k, exp.base, parallel_fits=exp.parallel_fits, encoder=encoder
     )
-    return folds, per_fold, best
+    return rows, encoder, best
 
 
 def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """4-fold cross-validated grid search over the indexed table, by mean precision at 500."""
     exp = DEFAULT_EXPERIMENT
     exp.validate()
-    folds, _, best = _cv_search(_indexed_table(spark, data_dir), exp)
-    folds.unpersist()
-    return best
+    return _cv_search(_indexed_table(spark, data_dir), exp)[2]
 
 
 def refit_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,20 +211,22 @@ def experiment_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_cv_experiment(
     spark: SparkSession, indexed_path: str, model_path: str, history_path: str, exp: Experiment = DEFAULT_EXPERIMENT
 ) -> DataFrame:
-    """Cross-validated experiment over the eight-column indexed table; returns the appended record."""
+    """Cross-validated experiment over the eight-column indexed table; returns the appended record.
+
+    The table's int indexes are the model's ids. The saved dictionaries lead to them from the raw ids, so the model
+    scores raw rows once it is loaded.
+    """
     started = time.monotonic()
     exp.validate()
     indexed = read_typed(spark, indexed_path, INDEXED)
-    folds, _, best = _cv_search(indexed, exp)
+    rows, encoder, best = _cv_search(indexed, exp)
     rank, reg = als_tuning.winner(best)
-    fold0 = splits.refit_split(folds.where(F.col("fold") == 0).drop("fold"))
+    is_test = F.col(als_tuning.FOLD).isNull()
     fitted, out = als_tuning.refit_and_test(
-        fold0.where(F.col("split") == splits.TRAIN), fold0.where(F.col("split") == splits.TEST), rank, reg,
-        exp.metric, exp.k, exp.base, _INDEX_COLS,
+        rows.where(~is_test), rows.where(is_test), rank, reg, exp.metric, exp.k, exp.base, encoder=encoder
     )
     test_row = out.first()
     fitted.save(model_path)
-    folds.unpersist()
     record = _record(spark, model_path=model_path, data_path=indexed_path, exp=exp, results=best,
                      score_col="mean_score", test_row=test_row, started=started)
     append_run(record, history_path)

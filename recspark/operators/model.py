@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from recspark.columns import DEFAULT, Columns
 from recspark.operators import encoding
+from recspark.plans.skew import DEFAULT_ROWS_PER_BUCKET, hot_keys, salted_join
 
 # How many blocks ALS cuts users and items into: about the cores of the cluster. The factors depend on it, so it is a
 # setting and not derived from the cluster or the data.
@@ -65,6 +66,12 @@ class IdEncoder:
         items = items.withColumn(_I, encoding.checked_int(F.col(_I), "item index"))
         return cls(users, items, cols)
 
+    @classmethod
+    def of_indexed(cls, rows: DataFrame, cols: Columns = DEFAULT) -> IdEncoder:
+        """The dictionaries that rows from ``already_encoded`` were numbered with, read off the rows themselves."""
+        pairs = lambda key, index: rows.groupBy(key, index).agg(F.count(F.lit(1)).alias("_rows"))
+        return cls(pairs(cols.user, _U), pairs(cols.item, _I), cols)
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """Rows whose user and item are both in the dictionaries, with their dense indexes attached."""
         c = self.cols
@@ -98,9 +105,20 @@ class RatingModel:
         )
         return users.unionByName(items)
 
-    def predict_encoded(self, encoded: DataFrame) -> DataFrame:
-        """Score rows that already carry dense indexes; the indexes are dropped from the result."""
-        return self.als.transform(encoded).drop(_U, _I)
+    def predict_encoded(self, encoded: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+        """Score rows that already carry dense indexes; the indexes are dropped from the result.
+
+        A popular item's rows spread over several tasks when they meet its factors, and so do a very active user's.
+        """
+        out = encoded
+        sides = ((_U, self.encoder.users, self.als.userFactors), (_I, self.encoder.items, self.als.itemFactors))
+        for index, ids, factors in sides:
+            found = factors.select(F.col("id").alias(index), F.col("features").alias(f"{index}_factors"))
+            out = salted_join(out, found, [index], hot=hot_keys(ids, [index], "_rows", rows_per_bucket))
+        products = F.zip_with(f"{_U}_factors", f"{_I}_factors", lambda a, b: a * b)
+        dot = F.aggregate(products, F.lit(0.0).cast("float"), lambda total, x: total + x)
+        kept = [c for c in encoded.columns if c not in (_U, _I)]
+        return out.select(*kept, dot.alias(self.encoder.cols.prediction))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """``rows`` plus a float ``prediction``; rows whose user or item has no factor are dropped."""
@@ -117,6 +135,11 @@ class RatingModel:
         return cls(ALSModel.load(f"{path}/als"), IdEncoder.load(spark, path, cols))
 
 
+def already_encoded(rows: DataFrame, user_index: str, item_index: str) -> DataFrame:
+    """Rows whose dense int indexes stand in the named columns, in the form that ``fit_encoded`` and scoring take."""
+    return rows.withColumnsRenamed({user_index: _U, item_index: _I})
+
+
 def training_rows(train: DataFrame, cols: Columns = DEFAULT) -> DataFrame:
     """Rows ALS can learn from: non-null user, item and rating. Every repeat counts as a rating."""
     return train.where(F.col(cols.user).isNotNull() & F.col(cols.item).isNotNull() & F.col(cols.rating).isNotNull())

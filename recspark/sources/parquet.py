@@ -43,6 +43,12 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on any storage that Spark reaches."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def write_overwrite(df: DataFrame, path: str) -> None:
     """Write ``df`` to ``path``, replacing whatever the folder held."""
     df.write.mode("overwrite").parquet(path)

@@ -133,8 +133,8 @@ def test_scored_rows_are_the_trained_test_rows_and_reload_is_identical(spark):
 def test_kfold_search_scores_every_fold_and_picks_one(spark, planted):
     from recspark.operators import splits
 
-    folds = splits.kfold_split(planted, 2, test=0.2)
-    per_fold, best = als_tuning.kfold_search(folds, 2, als_tuning.Grid((2,), (0.05, 0.5)), "rmse", 5, parallel_fits=2)
+    rows = splits.with_fold_validation_group(planted, als_tuning.FOLD, k=2)
+    per_fold, best = als_tuning.kfold_search(rows, 2, als_tuning.Grid((2,), (0.05, 0.5)), "rmse", 5, parallel_fits=2)
     cells = per_fold.collect()
     assert sorted((r["config_id"], r["fold"]) for r in cells) == [(0, 0), (0, 1), (1, 0), (1, 1)]
     rows = best.collect()
@@ -145,6 +145,14 @@ def test_kfold_search_scores_every_fold_and_picks_one(spark, planted):
         assert abs(mean - sum(scores) / len(scores)) < 1e-12
 
 
+def test_splitting_popular_items_does_not_change_predictions(spark, planted):
+    fitted = model.fit(planted, model.ALSConfig(rank=3, reg_param=0.05))
+    encoded = fitted.encoder.encode(planted)
+    plain, split = fitted.predict_encoded(encoded), fitted.predict_encoded(encoded, rows_per_bucket=5)
+    assert sorted(plain.collect()) == sorted(split.collect())
+    assert plain.count() == planted.count()
+
+
 def test_refit_counts_scored_rows_without_a_rating(spark, planted):
     test = spark.createDataFrame(
         [(1, 1, 3), (2, 2, None), (3, 3, 1), (999, 1, 2), (1, 999, None)], "user_id int, book_id int, rating int"
