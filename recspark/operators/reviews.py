@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Line ids that one task looks through at a time for the latest date so far.
@@ -24,16 +24,20 @@ def with_latest_before(records: DataFrame, time: str, line: str = "line_id", blo
     return found.select(*records.columns, F.greatest("_inside", "_carried").alias("latest_before"))
 
 
+def utc_day(time: str) -> Column:
+    """The UTC date of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+
+
 def monthly_counts(records: DataFrame) -> DataFrame:
     """(month, n_records, n_reviews, n_late) per UTC month of ``updated_at``, with a null month for records without one.
 
     ``n_reviews`` counts distinct review ids. A record is late when one with a smaller line id is newer.
     """
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("updated_at") / 86400).cast("int"))
     late = F.col("updated_at") < F.col("latest_before")
     return (
         with_latest_before(records.select("line_id", "review_id", "updated_at"), "updated_at")
-        .groupBy(F.trunc(day, "month").alias("month"))
+        .groupBy(F.trunc(utc_day("updated_at"), "month").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("n_records"),
             F.count_distinct("review_id").alias("n_reviews"),
