@@ -1,14 +1,15 @@
 """Log-probabilities of texts under a log-bilinear neural language model trained on the corpus.
 
-The model predicts each token's class from the classes of the two tokens before it. The most frequent words are classes
-of their own; the others share classes by how they end. Within a class a word has its smoothed share of the
-class's tokens, so the probabilities of all words add up to one.
-
-A class has a vector for each of its roles. The vectors of two context classes, each turned by the matrix of its
-position, add up to a prediction, whose inner products with the classes' output vectors are the scores. Training
-is noise-contrastive: the model learns to tell the corpus's tokens from tokens drawn by frequency. It sees the corpus as
-counts of class triples over all training texts. These have a fixed size, so the expected noise can be used instead
-of single draws. Batched matrix products then give the normalised log-probability of every triple.
+The model predicts each token from the two before it. Frequent words are units of their own, and their number grows with
+the corpus. Only the rare words share units, by how they end; there a word has its smoothed share of the unit's tokens.
+
+Each unit has one vector for each of the two places before a token, and one as the predicted token. The vectors of a
+context add up to a prediction. It first picks a group of about equally frequent units, then a unit of that group. Each
+step is normalised over its choices, so the probabilities of all words add up to one at the cost of few of them.
+
+Training is noise-contrastive: the model learns to tell the corpus's tokens from drawn ones. It sees the corpus as counts
+of unit triples, which stay spread over the cluster. In each round every task learns from its share of them, and the
+vectors are averaged by how often each task used them.
 """
 
 from __future__ import annotations
@@ -16,26 +17,33 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recspark.llm.texts import map_texts, read_table, remainder, slices
 from recspark.plans.stored import stored
 
-# Words with a class of their own, and classes for all other words. One more class is the end of a text.
-WORDS, ENDINGS = 48, 47
-CLASSES = WORDS + ENDINGS + 1
-END_CLASS = CLASSES - 1
-# Words whose counts are broadcast; the counts of all others are joined.
-BROADCAST_WORDS = 1 << 16
+# Units that rare words share.
+ENDINGS = 47
+# Words with a unit of their own: at most this many times the square root of the tokens, each so frequent at least.
+GROWTH, LEAST_COUNT = 10, 5
+# Bits of a unit's number in a triple's.
+UNIT_BITS = 21
 # What each count is raised by.
 SMOOTHING = 0.1
-# Size of the class vectors, noise tokens for each token, and steps of training.
-WIDTH, NOISE, STEPS = 24, 20, 300
+# Size of the vectors, and drawn groups for each batch and units for each token.
+WIDTH, NOISE_GROUPS, NOISE_UNITS = 16, 64, 5
+# Triples in a step of training, in the stretch they are mixed in, and seen in all rounds if the corpus is small.
+BATCH, STRETCH, SEEN = 4096, 1 << 20, 2 * 10**7
+LEAST_ROUNDS, MOST_ROUNDS, RATE = 2, 8, 0.1
+# Vectors averaged together, and tokens counted together before they are sent.
+BLOCK, COUNTED = 1024, 1 << 21
 # The end of a text counts as a token. No word is empty.
 END = b""
 
@@ -46,27 +54,64 @@ def tokens(text: bytes | None) -> list[bytes]:
 
 
 def ending_class(word: bytes) -> int:
-    return WORDS + zlib.crc32(word[-2:]) % ENDINGS
+    return zlib.crc32(word[-2:]) % ENDINGS
+
+
+@dataclass(frozen=True)
+class Units:
+    """The predicted units, the most frequent first, in groups of neighbours."""
+
+    counts: np.ndarray
+
+    @cached_property
+    def group(self) -> np.ndarray:
+        """The group of each unit. Groups are smaller where units are frequent."""
+        weight = np.sqrt(self.counts + 0.5)
+        before = np.cumsum(weight) - weight
+        part = (before / weight.sum() * np.ceil(np.sqrt(len(weight)))).astype(np.int64)
+        return np.unique(part, return_inverse=True)[1]
+
+    @cached_property
+    def starts(self) -> np.ndarray:
+        """The first unit of each group, and the number of units."""
+        return np.searchsorted(self.group, np.arange(self.group[-1] + 2))
+
+    @cached_property
+    def group_share(self) -> np.ndarray:
+        return np.add.reduceat(self.counts + 0.5, self.starts[:-1]) / (self.counts + 0.5).sum()
+
+    @cached_property
+    def log_share(self) -> np.ndarray:
+        """Log of each unit's share of its group's tokens."""
+        total = self.group_share[self.group] * (self.counts + 0.5).sum()
+        return np.log((self.counts + 0.5) / total).astype(np.float32)
+
+    def first_vectors(self, seed: int = 0) -> np.ndarray:
+        """Vectors as the farther token, as the nearer one and as the predicted one, then those of the groups."""
+        n = len(self.counts)
+        out = np.zeros((3 * n + len(self.group_share), WIDTH), np.float32)
+        out[: 2 * n] = np.random.default_rng(seed).normal(0, 0.1, (2 * n, WIDTH))
+        out[:n, -1] = 1  # lets shares differ from the counts' in every context
+        return out
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The most frequent words with their counts and classes; totals over all words."""
+    """The words with units of their own, the units that others share, and totals over all words."""
 
     index: dict[bytes, int]
-    counts: np.ndarray
-    classes: np.ndarray
+    endings: np.ndarray
+    units: Units
+    unit_sizes: np.ndarray  # smoothed number of tokens by ending, with room for one unknown word
     total: int  # training tokens
     distinct: int
-    class_sizes: np.ndarray  # smoothed number of tokens by class, with room for one unknown word
 
-    def classes_of(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The place of each word in the vocabulary, or -1, and its class."""
-        places = np.fromiter(map(self.index.get, words, repeat(-1)), np.int64, len(words))
-        classes = self.classes[places]
-        unknown = np.flatnonzero(places < 0)
-        classes[unknown] = [ending_class(words[i]) for i in unknown]
-        return places, classes
+    def units_of(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The unit of each word, and whether it is the word's own."""
+        units = np.fromiter(map(self.index.get, words, repeat(-1)), np.int64, len(words))
+        own = units >= 0
+        units[~own] = self.endings[[ending_class(words[i]) for i in np.flatnonzero(~own)]] if not own.all() else 0
+        return units, own
 
 
 def count_tokens(docs: DataFrame, text: str) -> DataFrame:
@@ -85,34 +130,36 @@ def count_tokens(docs: DataFrame, text: str) -> DataFrame:
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
-    """Collect the most frequent words and the totals by class; both have a fixed size."""
-    top = counts.where(F.length("token") > 0).orderBy(F.desc("n"), "token").limit(BROADCAST_WORDS).collect()
-    words = [bytes(r["token"]) for r in top] + [END]
-    ending = F.crc32(F.substring("token", -2, 2)) % ENDINGS + WORDS
-    totals = counts.groupBy(F.when(F.length("token") > 0, ending).otherwise(END_CLASS).alias("class")).agg(
-        F.sum("n").alias("n"), F.count("*").alias("types")
-    )
-    sizes, types = np.zeros(CLASSES), np.zeros(CLASSES)
-    for r in totals.collect():
-        sizes[r["class"]], types[r["class"]] = r["n"], r["types"]
-    total, distinct = int(sizes.sum()), int(types.sum())
-    own = [ending_class(w) for w in words[:-1]]
-    for r, c in zip(top[:WORDS], own):
-        sizes[c] -= r["n"]
-        types[c] -= 1
-    classes = np.array([*range(min(WORDS, len(top))), *own[WORDS:], END_CLASS])
-    n = np.array([r["n"] for r in top] + [int(sizes[END_CLASS])])
-    smoothed = sizes + SMOOTHING * (types + 1)
-    return Vocabulary({w: i for i, w in enumerate(words)}, n, classes, total, distinct, smoothed)
-
-
-def _contexts(classes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The triple that ends at each token, as one number; before a text stands its end."""
-    one, two = np.roll(classes, 1), np.roll(classes, 2)
-    one[first], two[first] = END_CLASS, END_CLASS
-    second = first[first + 1 < len(classes)] + 1
-    two[second] = END_CLASS
-    return (two * CLASSES + one) * CLASSES + classes
+    """Collect the frequent words and the totals of the others by ending."""
+    words = counts.where(F.length("token") > 0)
+    spread = words.groupBy("n").agg(F.count("*").alias("types")).toPandas().sort_values("n", ascending=False)
+    n, types = spread["n"].to_numpy(np.int64), spread["types"].to_numpy(np.int64)
+    ends = counts.where(F.length("token") == 0).agg(F.sum("n")).first()[0] or 0
+    total = int((n * types).sum()) + ends
+    most = min(GROWTH * total**0.5, (1 << UNIT_BITS) - ENDINGS - 1)
+    fits = n[(np.cumsum(types) <= most) & (n >= LEAST_COUNT)]
+    least = int(fits[-1]) if len(fits) else total + 1
+    frequent = words.where(F.col("n") >= least).select("token", "n").toArrow()
+    ending = (F.crc32(F.substring("token", -2, 2)) % ENDINGS).alias("ending")
+    rare = words.where(F.col("n") < least).groupBy(ending).agg(F.sum("n").alias("n"), F.count("*").alias("types"))
+    sizes, kinds = np.zeros(ENDINGS), np.zeros(ENDINGS)
+    for r in rare.collect():
+        sizes[r["ending"]], kinds[r["ending"]] = r["n"], r["types"]
+    every = np.concatenate([sizes, [ends], frequent["n"].to_numpy()])
+    order = np.argsort(-every, kind="stable")
+    unit = np.empty(len(order), np.int64)
+    unit[order] = np.arange(len(order))
+    index = dict(zip([END, *frequent["token"].to_pylist()], unit[ENDINGS:].tolist()))
+    smoothed = sizes + SMOOTHING * (kinds + 1)
+    return Vocabulary(index, unit[:ENDINGS], Units(every[order]), smoothed, total, int(types.sum()) + (ends > 0))
+
+
+def _before(units: np.ndarray, first: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The units two places and one place before each token; before a text stands its end."""
+    near, far = np.roll(units, 1), np.roll(units, 2)
+    near[first], far[first] = end, end
+    far[first[first + 1 < len(units)] + 1] = end
+    return far, near
 
 
 def _flat(texts: list[bytes | None]) -> tuple[list[bytes], np.ndarray]:
@@ -121,89 +168,181 @@ def _flat(texts: list[bytes | None]) -> tuple[list[bytes], np.ndarray]:
     return list(chain.from_iterable(each)), lengths
 
 
-def count_triples(docs: DataFrame, text: str, words) -> np.ndarray:
-    """How often each triple of classes occurs in all texts. Each task adds up its texts before it sends them."""
+def count_triples(docs: DataFrame, text: str, words) -> DataFrame:
+    """(triple, n): how often each unit follows two others in all texts."""
+
+    def counted(held):
+        triples, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(triples), pa.array(n)], ["triple", "n"])
 
     def run(batches):
-        counts = np.zeros(CLASSES**3, np.int64)
+        held = []
         for piece in slices(batches, "text"):
             flat, lengths = _flat(piece.column("text").to_pylist())
-            _, classes = words.value.classes_of(flat)
-            counts += np.bincount(_contexts(classes, np.cumsum(lengths) - lengths), minlength=CLASSES**3)
-        there = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(there), pa.array(counts[there])], ["triple", "n"])
+            units, _ = words.value.units_of(flat)
+            far, near = _before(units, np.cumsum(lengths) - lengths, words.value.index[END])
+            held.append((far << 2 * UNIT_BITS) | (near << UNIT_BITS) | units)
+            if sum(map(len, held)) >= COUNTED:
+                yield counted(held)
+                held = []
+        if held:
+            yield counted(held)
 
     found = docs.select(F.col(text).cast("binary").alias("text")).mapInArrow(run, "triple long, n long")
-    summed = found.groupBy("triple").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(CLASSES**3)
-    out[summed["triple"].to_numpy(np.int64)] = summed["n"].to_numpy(float)
-    return out.reshape(CLASSES * CLASSES, CLASSES)
-
-
-def train(triples: np.ndarray, seed: int = 0) -> np.ndarray:
-    """Log10-probability of each class after each pair of classes, shaped as ``triples``."""
-    rng = np.random.default_rng(seed)
-    noise = (triples.sum(axis=0) + 0.5) / (triples.sum() + 0.5 * CLASSES)
-    seen = np.flatnonzero(triples.sum(axis=1))
-    data = triples[seen] / max(triples.sum(), 1)
-    weight = data.sum(axis=1, keepdims=True)
-    drawn = NOISE * weight * noise  # expected noise tokens in each context
-    far, near = seen // CLASSES, seen % CLASSES
-    size = 0.1
-    state = {
-        "context": rng.normal(0, size, (CLASSES, WIDTH)),
-        "output": rng.normal(0, size, (CLASSES, WIDTH)),
-        "far": np.eye(WIDTH) * 0.5,
-        "near": np.eye(WIDTH),
-        "bias": np.log(noise),
-    }
-    moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in state.items()}
-    one_far, one_near = (np.equal.outer(np.arange(CLASSES), x).astype(float) for x in (far, near))
-    for step in range(1, STEPS + 1 if len(seen) else 1):
-        a, b = state["context"][far], state["context"][near]
-        predicted = a @ state["far"] + b @ state["near"]
-        score = predicted @ state["output"].T + state["bias"]
-        true = 1 / (1 + np.exp(-(score - np.log(NOISE * noise))))  # that a token is the corpus's, not noise
-        slope = data * (1 - true) - drawn * true
-        back = slope @ state["output"]
-        gradient = {
-            "context": one_far @ (back @ state["far"].T) + one_near @ (back @ state["near"].T),
-            "output": slope.T @ predicted,
-            "far": a.T @ back,
-            "near": b.T @ back,
-            "bias": slope.sum(axis=0),
-        }
-        for k, g in gradient.items():
-            mean, square = moments[k]
-            mean += 0.1 * (g - mean)
-            square += 0.01 * (g * g - square)
-            rate = 0.03 * (1 - step / (STEPS + 1)) / (1 - 0.9**step) * np.sqrt(1 - 0.99**step)
-            state[k] = state[k] + rate * mean / (np.sqrt(square) + 1e-12)
-    out = np.empty((CLASSES * CLASSES, CLASSES))
-    for start in range(CLASSES):
-        predicted = state["context"][start] @ state["far"] + state["context"] @ state["near"]
-        score = predicted @ state["output"].T + state["bias"]
-        score -= score.max(axis=1, keepdims=True)
-        out[start * CLASSES : (start + 1) * CLASSES] = score - np.log(np.exp(score).sum(axis=1, keepdims=True))
-    return (out / np.log(10)).astype(np.float32)
-
-
-def _score(texts: list[bytes | None], words: Vocabulary, model: np.ndarray) -> dict[str, object]:
+    return found.groupBy("triple").agg(F.sum("n").alias("n"))
+
+
+class Learner:
+    """Noise-contrastive steps on a copy of the vectors. ``used`` counts how often each one took part."""
+
+    def __init__(self, units: Units, vectors: np.ndarray, seed: int | tuple[int, ...] = 0):
+        self.units, self.vectors, self.rng = units, vectors.copy(), np.random.default_rng(seed)
+        self.squares = np.full(len(vectors), 1e-6, np.float32)
+        self.used = np.zeros(len(vectors), np.float32)
+        self.group_ends = np.cumsum(units.group_share)[:-1]
+
+    def learn(self, triples: np.ndarray, n: np.ndarray) -> None:
+        """One pass in random order. Frequent triples are spread over several steps."""
+        copies = -(-n // 16)
+        rows = self.rng.permutation(np.repeat(np.arange(len(n)), copies))
+        weight = (n / copies).astype(np.float32)
+        for start in range(0, len(rows), BATCH):
+            part = rows[start : start + BATCH]
+            self._step(triples[part], weight[part])
+
+    def _step(self, triples: np.ndarray, weight: np.ndarray) -> None:
+        units, vectors, n = self.units, self.vectors, len(self.units.counts)
+        mask = (1 << UNIT_BITS) - 1
+        far, near, unit = triples >> 2 * UNIT_BITS, n + (triples >> UNIT_BITS & mask), triples & mask
+        context = vectors[far] + vectors[near]
+        true = lambda score: 1 / (1 + np.exp(-score))  # that a token is the corpus's, not noise
+        # Groups are drawn by their share, which cancels out of the scores.
+        group = units.group[unit]
+        drawn = np.searchsorted(self.group_ends, self.rng.random(NOISE_GROUPS))
+        own, others = vectors[3 * n + group], vectors[3 * n + drawn]
+        up = weight * (1 - true((context * own).sum(1) - np.float32(np.log(NOISE_GROUPS))))
+        down = -weight[:, None] * true(context @ others.T - np.float32(np.log(NOISE_GROUPS)))
+        back = up[:, None] * own + down @ others
+        # Units are drawn evenly from the token's group.
+        size = (units.starts[group + 1] - units.starts[group])[:, None]
+        noise = units.starts[group][:, None] + (self.rng.random((len(unit), NOISE_UNITS)) * size).astype(np.int64)
+        choices = np.concatenate([unit[:, None], noise], axis=1)
+        chosen = vectors[2 * n + choices]
+        score = np.einsum("id,ikd->ik", context, chosen) + units.log_share[choices]
+        slope = -true(score + np.log(size / NOISE_UNITS).astype(np.float32))
+        slope[:, 0] += 1
+        slope *= weight[:, None]
+        back += np.einsum("ik,ikd->id", slope, chosen)
+        self._move(
+            np.concatenate([far, near, 3 * n + group, 3 * n + drawn, (2 * n + choices).ravel()]),
+            np.concatenate(
+                [back, back, up[:, None] * context, down.T @ context, (slope[:, :, None] * context[:, None]).reshape(-1, WIDTH)]
+            ),
+        )
+
+    def _move(self, rows: np.ndarray, slopes: np.ndarray) -> None:
+        """Add up the slopes of each vector and move it, by less the more it has moved."""
+        order = np.argsort(rows)
+        rows = rows[order]
+        first = np.flatnonzero(np.diff(rows, prepend=-1))
+        slope, at = np.add.reduceat(slopes[order], first), rows[first]
+        self.used[at] += np.diff(first, append=len(rows))
+        self.squares[at] += (slope * slope).mean(axis=1)
+        self.vectors[at] += RATE * slope / np.sqrt(self.squares[at])[:, None]
+
+
+def _averaged(learned: DataFrame) -> DataFrame:
+    """The tasks' vectors of each block, averaged by use."""
+
+    def average(table: pa.Table) -> pa.Table:
+        sums, used = np.zeros((BLOCK, WIDTH)), np.zeros(BLOCK)
+        for r in table.to_pylist():
+            at, weight = np.frombuffer(r["places"], np.int64), np.frombuffer(r["used"], np.float32)
+            sums[at] += weight[:, None] * np.frombuffer(r["vectors"], np.float32).reshape(-1, WIDTH)
+            used[at] += weight
+        at = np.flatnonzero(used)
+        mean = (sums[at] / used[at, None]).astype(np.float32)
+        return pa.table({"block": table["block"][:1], "places": [at.tobytes()], "vectors": [mean.tobytes()]})
+
+    return learned.groupBy("block").applyInArrow(average, "block long, places binary, vectors binary")
+
+
+def train(triples: DataFrame, units: Units) -> np.ndarray:
+    """The vectors after all rounds; ``triples`` is a stored table."""
+    context = triples.sparkSession.sparkContext
+    vectors = units.first_vectors()
+    number = triples.count()
+    rounds = min(max(SEEN // max(number, 1), LEAST_ROUNDS), MOST_ROUNDS) if number else 0
+    # Every task sends all vectors it used, so each gets a full stretch of triples.
+    shares = triples.coalesce(max(number // STRETCH, 1))
+    for turn in range(rounds):
+        shared = context.broadcast((units, vectors))
+
+        def run(batches, shared=shared, turn=turn):
+            learner, held = Learner(*shared.value, seed=(turn, TaskContext.get().partitionId())), []
+            for batch in chain(batches, [None]):
+                if batch is not None:
+                    held.append(batch)
+                if held and (batch is None or sum(b.num_rows for b in held) >= STRETCH):
+                    table = pa.Table.from_batches(held)
+                    learner.learn(table["triple"].to_numpy(), table["n"].to_numpy())
+                    held = []
+            at = np.flatnonzero(learner.used)
+            for part in np.split(at, np.flatnonzero(np.diff(at // BLOCK)) + 1) if len(at) else []:
+                columns = [part % BLOCK, learner.used[part], learner.vectors[part]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([part[0] // BLOCK]), *[pa.array([c.tobytes()]) for c in columns]],
+                    ["block", "places", "used", "vectors"],
+                )
+
+        learned = shares.mapInArrow(run, "block long, places binary, used binary, vectors binary")
+        for r in _averaged(learned).toArrow().to_pylist():
+            at = r["block"] * BLOCK + np.frombuffer(r["places"], np.int64)
+            vectors[at] = np.frombuffer(r["vectors"], np.float32).reshape(-1, WIDTH)
+        shared.destroy()
+    return vectors
+
+
+def _log_sums(scores: np.ndarray) -> np.ndarray:
+    most = scores.max(axis=1)
+    return most + np.log(np.exp(scores - most[:, None]).sum(axis=1))
+
+
+def log_shares(units: Units, vectors: np.ndarray, far: np.ndarray, near: np.ndarray, unit: np.ndarray) -> np.ndarray:
+    """Log10-probability of each unit after the two before it."""
+    n, out = len(units.counts), np.empty(len(unit))
+    groups, base = vectors[3 * n :], np.log(units.group_share).astype(np.float32)
+    group = units.group[unit]
+    for start in range(0, len(unit), BATCH):
+        part = slice(start, start + BATCH)
+        scores = (vectors[far[part]] + vectors[n + near[part]]) @ groups.T + base
+        out[part] = scores[np.arange(len(scores)), group[part]] - _log_sums(scores)
+    order = np.argsort(group, kind="stable")
+    for here in np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if len(order) else []:
+        first, end = units.starts[group[here[0]] :][:2]
+        for start in range(0, len(here), BATCH):
+            part = here[start : start + BATCH]
+            context = vectors[far[part]] + vectors[n + near[part]]
+            scores = context @ vectors[2 * n + first : 2 * n + end].T + units.log_share[first:end]
+            out[part] += scores[np.arange(len(part)), unit[part] - first] - _log_sums(scores)
+    return out / np.log(10)
+
+
+def _score(texts: list[bytes | None], words: Vocabulary, vectors: np.ndarray) -> dict[str, object]:
     flat, lengths = _flat(texts)
     first = np.cumsum(lengths) - lengths
-    places, classes = words.classes_of(flat)
-    shared = (classes >= WORDS) & (classes != END_CLASS)
-    known = places >= 0
-    own = np.where(known, np.log10(words.counts[places] + SMOOTHING), 0.0)
-    by_class = model.ravel()[_contexts(classes, first)].astype(float)
-    by_class += np.where(shared, own - np.log10(words.class_sizes[classes]), 0.0)
-    rest = np.flatnonzero(~known)
+    units, own = words.units_of(flat)
+    counts = np.where(own, words.units.counts[units], 0)
+    modelled = log_shares(words.units, vectors, *_before(units, first, words.index[END]), units)
+    shared = np.zeros(len(words.units.counts))
+    shared[words.endings] = np.log10(words.unit_sizes)
+    rest = np.flatnonzero(~own)
     offsets = np.searchsorted(rest, [*first, len(flat)]).astype(np.int32)
     return {
         "n_tokens": lengths,
-        "n_known": np.add.reduceat((known & (words.counts[places] > 0)).astype(np.int64), first),
-        "counted": np.add.reduceat(own, first),
-        "modelled": np.add.reduceat(by_class, first),
+        "n_known": np.add.reduceat((counts > 0).astype(np.int64), first),
+        "counted": np.add.reduceat(np.where(own, np.log10(counts + SMOOTHING), 0.0), first),
+        "modelled": np.add.reduceat(modelled - shared[units], first),
         "rest": pa.ListArray.from_arrays(offsets, pa.array([flat[i] for i in rest], pa.binary())),
     }
 
@@ -219,7 +358,8 @@ def score_texts(docs: DataFrame, key: str, text: str, training: DataFrame) -> Da
     counts = stored(count_tokens(training, text), "token-counts")
     vocabulary_ = vocabulary(counts)
     words = context.broadcast(vocabulary_)
-    model = context.broadcast(train(count_triples(training, text, words)))
+    triples = stored(count_triples(training, text, words), "unit-triples")
+    model = context.broadcast(train(triples, vocabulary_.units))
     scored = stored(
         map_texts(
             docs,

@@ -58,11 +58,25 @@ def test_scores_of_texts(spark):
     assert language_model.score_texts(docs.limit(0), "id", "t", docs.limit(0)).count() == 0
 
 
-def test_class_probabilities_add_up_to_one():
-    n = language_model.CLASSES
-    counts = np.zeros((n * n, n))
-    counts[5, 7] = 1000
-    model = language_model.train(counts)
-    assert np.allclose((10.0 ** model).sum(axis=1), 1, atol=1e-4)
-    assert model[5].argmax() == 7
-    assert zlib.crc32(b"ab") % language_model.ENDINGS + language_model.WORDS == language_model.ending_class(b"xab")
+def test_probabilities_add_up_to_one():
+    units = language_model.Units(np.sort(np.random.default_rng(1).zipf(1.3, 400).clip(0, 10**6))[::-1])
+    learner = language_model.Learner(units, units.first_vectors())
+    bits = language_model.UNIT_BITS
+    for _ in range(50):
+        learner.learn(np.array([(5 << 2 * bits) | (6 << bits) | 7]), np.array([1000]))
+    every, same = np.arange(400), np.ones(400, np.int64)
+    for far, near in ((5, 6), (0, 399)):
+        shares = language_model.log_shares(units, learner.vectors, far * same, near * same, every)
+        assert np.isclose((10.0**shares).sum(), 1, atol=1e-4)
+        assert far != 5 or shares.argmax() == 7
+    assert zlib.crc32(b"ab") % language_model.ENDINGS == language_model.ending_class(b"xab")
+
+
+def test_words_of_equal_frequency_and_ending_depend_on_their_context(spark):
+    texts = [f"a{i}zz b{i}zz" for i in range(150)]
+    training = spark.createDataFrame([(0, t) for t in texts * 40], "id long, t string")
+    docs = spark.createDataFrame([(i, f"a{i}zz b{i + j}zz") for i in range(100) for j in (0, 1)], "id long, t string")
+    scored = language_model.score_texts(docs.withColumn("id", F.monotonically_increasing_id()), "t", "t", training)
+    score = {r.t: r.score for r in scored.collect()}
+    better = [score[f"a{i}zz b{i}zz"] - score[f"a{i}zz b{i + 1}zz"] for i in range(100)]
+    assert min(better) > 0 and np.mean(better) > 0.3
