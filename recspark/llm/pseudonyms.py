@@ -98,8 +98,11 @@ def _card(text: str, move: Move) -> str | None:
 def _phone(text: str, move: Move) -> str | None:
     digits = re.sub(r"\D", "", text)
     country, area, office, line = digits[:-10], int(digits[-10:-7]), int(digits[-7:-4]), digits[-4:]
-    if area < 200 or office < 200:
-        return None
+    if area < 200 or office < 200:  # never assigned, but written as a phone number; these move among themselves
+        value = move(int(digits[-10:]), 10**10, "phone")
+        while value // 10**7 >= 200 and value // 10**4 % 1000 >= 200:
+            value = move(value, 10**10, "phone")
+        return _refill(text, f"{country}{value:010}")
     value = move(((area - 200) * 800 + office - 200) * 10000 + int(line), 800 * 800 * 10000, "phone")
     value, line = divmod(value, 10000)
     return _refill(text, f"{country}{value // 800 + 200}{value % 800 + 200}{line:04}")
