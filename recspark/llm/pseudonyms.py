@@ -95,6 +95,28 @@ def _card(text: str, move: Move) -> str | None:
     return _refill(text, moved + _check_digit(moved))
 
 
+def _card_places(text: str) -> list[tuple[int, int]]:
+    """Where card numbers may stand in a run of digits and separators, with other numbers before or after them.
+
+    If the run as a whole is none, its parts between separators are tried, the longest first. There all groups of digits
+    but the last have four or more, or else columns of short numbers would often pass the check.
+    """
+    keep = lambda value, size, kind: value
+    if _card(text, keep):
+        return [(0, len(text))]
+    groups, places, at = [m.span() for m in re.finditer("[0-9]+", text)], [], 0
+    while at < len(groups):
+        for end in range(min(at + 5, len(groups)), at, -1):
+            part = groups[at:end]
+            if all(b - a >= 4 for a, b in part[:-1]) and _card(text[part[0][0] : part[-1][1]], keep):
+                places.append((part[0][0], part[-1][1]))
+                at = end
+                break
+        else:
+            at += 1
+    return places
+
+
 def _phone(text: str, move: Move) -> str | None:
     digits = re.sub(r"\D", "", text)
     country, area, office, line = digits[:-10], int(digits[-10:-7]), int(digits[-7:-4]), digits[-4:]
@@ -168,7 +190,7 @@ KINDS = {
     "ip": (r"(?<![0-9.])(?:(?:0|[1-9][0-9]{0,2})\.){3}(?:0|[1-9][0-9]{0,2})(?!\.?[0-9])", _address),
     "date": (r"(?<![0-9/.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}([./])[0-9]{2}\1[0-9]{4})(?![0-9/-])", _date),
     "ssn": (r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", _social),
-    "card": (r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])", _card),
+    "card": (r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,}(?![0-9])", _card),
     "phone": (r"(?<![0-9+])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])", _phone),
 }
 _PATTERNS = {kind: (re.compile(pattern), change) for kind, (pattern, change) in KINDS.items()}
@@ -181,11 +203,13 @@ def pseudonymise(text: str, move: Move) -> tuple[str, list[dict]]:
     for kind, (pattern, change) in _PATTERNS.items():
         for match in pattern.finditer(text):
             part = "value" if pattern.groupindex and match["value"] is not None else 0
-            start, end = match.span(part)
-            if any(a < end and start < b for a, b, _, _ in taken):
-                continue
-            if (new := change(match[part], move)) is not None:
-                taken.append((start, end, kind, new))
+            first, last = match.span(part)
+            places = _card_places(match[0]) if kind == "card" else [(0, last - first)]
+            for start, end in [(first + a, first + b) for a, b in places]:
+                if any(a < end and start < b for a, b, _, _ in taken):
+                    continue
+                if (new := change(text[start:end], move)) is not None:
+                    taken.append((start, end, kind, new))
     out, at = [], 0
     taken.sort()
     for start, end, _, new in taken:
