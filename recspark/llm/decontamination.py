@@ -188,7 +188,8 @@ def benchmark_overlap(
     read; ``docs`` must be a stored table, read the same way each time.
     """
     spark = docs.sparkSession
-    parts = stored(_item_shingles(items, item_key, item_text), "benchmark-items")
+    # A repeated item would have each shingle twice, and shingles are found by their place.
+    parts = stored(_item_shingles(items, item_key, item_text).dropDuplicates(["item", "words"]), "benchmark-items")
     size = F.least(F.size("words"), F.lit(SHINGLE))
     sizes = sorted(r[0] for r in parts.select(size).distinct().collect())  # three values at most
     every = spark.sparkContext.broadcast(_bit_table(parts.select(F.explode("shingles").alias("s")), "s"))

@@ -32,7 +32,10 @@ def test_overlap_equals_brute_force(spark):
     run = lambda n: " ".join(word() for _ in range(n))
     items = [(i, run(rng.choice([1, 2, 3, 9, 10, 11, 12, 25, 60]))) for i in range(25)]
     items = [(i, t) for i, t in items if len(t.split()) > 2] + [(90, "solo"), (91, "just two"), (92, None), (93, " .,"), (94, items[-1][1]), (94, "again here now")]
-    docs = [(0, None), (1, ""), (2, "solo! Just TWO, solo"), (3, "again here now"), (3, "again here now"), (None, "SOLO")]
+    long = " ".join(f"w{i}" for i in range(59))
+    items += [(95, long), (95, long)]
+    docs = [(-i, " ".join(long.split()[i : i + 10])) for i in range(1, 50)]
+    docs += [(0, None), (1, ""), (2, "solo! Just TWO, solo"), (3, "again here now"), (3, "again here now"), (None, "SOLO")]
     for i in range(4, 60):
         text = run(rng.randrange(40))
         for _ in range(rng.randrange(4)):
