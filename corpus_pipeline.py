@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recspark.llm import decontamination, line_dedup, sentencepiece_codec, simhash, toxicity
-from recspark.llm.texts import read_table
+from recspark.llm.texts import ROW, numbered, read_table
 from recspark.plans.stored import stored
 
 
 def _without_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The documents whose row numbers are not in ``rows``. Both number the same stored table as it is read."""
-    numbered = docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("doc"))
-    return numbered.join(stored(rows.select("row_id"), "rejected-rows"), "row_id", "left_anti").select("doc.*")
+    """The documents whose row numbers are not in ``rows``, without the numbers."""
+    rejected = stored(rows.select(F.col("row_id").alias(ROW)), "rejected-rows")
+    return docs.join(rejected, ROW, "left_anti").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,6 +37,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group whose fingerprints are linked."""
+    docs = numbered(docs)
     found = simhash.near_duplicates(docs, "doc_id", "text", shingle=3, max_bits=2)
     return _without_rows(docs, found.where("not is_kept"))
 
@@ -44,6 +45,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents without ten words in a row of a benchmark item."""
     items = read_table(spark, sf_dir, "benchmark")
+    docs = numbered(docs)
     found = decontamination.benchmark_overlap(docs, "doc_id", "text", items, "item_id", "text")
     return _without_rows(docs, found.where("n_hit > 0"))
 

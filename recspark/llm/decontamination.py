@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from recspark.llm.texts import map_texts, read_table
+from recspark.llm.texts import map_texts, read_table, row_number
 from recspark.plans.stored import stored
 
 # Words in a shingle; an item of fewer words is one shingle.
@@ -184,8 +184,8 @@ def benchmark_overlap(
 
     ``n_hit`` counts the document's words that lie in an occurrence of ``window`` consecutive words of an item, or of
     all words of a shorter item; ``items`` has the distinct non-null keys of the items met, in order. Null texts and
-    texts without words have no words, and items without words never occur. ``row_id`` numbers the rows as ``docs`` is
-    read; ``docs`` must be a stored table, read the same way each time.
+    texts without words have no words, and items without words never occur. ``row_id`` is the number that
+    ``numbered`` gave a row, or else numbers them as read.
     """
     spark = docs.sparkSession
     # A repeated item would have each shingle twice, and shingles are found by their place.
@@ -196,7 +196,7 @@ def benchmark_overlap(
     counts = _count_shingles(docs, text, every, sizes or [SHINGLE])
     prefixes = stored(_prefixes(parts, counts, window), "benchmark-prefixes")
     wanted = spark.sparkContext.broadcast(_bit_table(prefixes, "shingle"))
-    row = {"row_id": F.monotonically_increasing_id(), "doc": F.col(key)}
+    row = {"row_id": row_number(docs), "doc": F.col(key)}
     found = stored(_find(docs, row, text, wanted, sizes or [SHINGLE], window), "benchmark-places")
     met = (
         found.select("row_id", F.inline("places"))

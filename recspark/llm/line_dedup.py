@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from recspark.llm.texts import map_texts, read_table
+from recspark.llm.texts import map_texts, numbered, read_table, row_number
 from recspark.plans.stored import Stored, stored
 
 LEAST_WORDS = 10
@@ -60,10 +60,10 @@ def _doubled(prefixes: DataFrame, length: int) -> DataFrame:
 def repeated_runs(docs: DataFrame, key: str, text: str, least_words: int = LEAST_WORDS) -> DataFrame:
     """(row_id, start, lines): runs of lines with words that have an earlier copy. Runs of a document can overlap.
 
-    Documents come in order of their keys, null keys first, then as they are read; ``row_id`` numbers the rows as
-    read, so ``docs`` must be a stored table. Lines are compared without the white space around them.
+    Documents come in order of their keys, null keys first, then as they are read; ``row_id`` is the number that
+    ``numbered`` gave a row, or else numbers them as read. Lines are compared without the white space around them.
     """
-    carry = {"row_id": F.monotonically_increasing_id(), "doc": F.col(key)}
+    carry = {"row_id": row_number(docs), "doc": F.col(key)}
     schema = "lines array<struct<at: int, id: binary, starting: int, ending: int>>"
     every = stored(
         map_texts(docs, carry, F.col(text), lambda t: _lines(t, least_words), schema).select(
@@ -126,15 +126,16 @@ def remove_repeated_lines(
     A text that is all later copies becomes empty. Null texts stay null, and texts without a repeated run stay as they
     are. No row is added or dropped.
     """
+    docs = numbered(docs)
     runs = repeated_runs(docs, key, text, least_words)
     runs = stored(runs.groupBy("row_id").agg(F.collect_set(F.struct("start", "lines")).alias("runs")), "later-copies")
-    numbered = docs.select(
-        F.monotonically_increasing_id().alias("row_id"),
+    rows = docs.select(
+        row_number(docs).alias("row_id"),
         F.struct(*[c.alias(n) for n, c in carry.items()]).alias("carried"),
         F.col(text).alias("text"),
     )
     # Few or many runs: texts always meet them in a merge join, so that the job's needs grow evenly with its input.
-    joined = numbered.join(runs.hint("merge"), "row_id", "left")
+    joined = rows.join(runs.hint("merge"), "row_id", "left")
 
     def delete(texts, rows):
         done = [_without(t, r) for t, r in zip(texts, rows.column("runs").to_pylist())]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from recspark.llm.components import components
-from recspark.llm.texts import map_texts, read_table
+from recspark.llm.texts import map_texts, read_table, row_number
 from recspark.plans.stored import stored
 
 SEED = 42
@@ -99,13 +99,13 @@ def near_duplicates(docs: DataFrame, key: str, text: str, shingle: int, max_bits
 
     Texts are linked if their fingerprints differ in ``max_bits`` bits or fewer; ``component_id`` is the smallest key
     that a chain of links reaches. ``is_kept`` marks one row of each component: that with the smallest key, null keys
-    last, and of repeated rows the first. ``row_id`` numbers the rows as ``docs`` is read, so ``docs`` must be a stored
-    table, read the same way each time. An empty table gives an empty result.
+    last, and of repeated rows the first. ``row_id`` is the number that ``numbered`` gave a row, or else
+    numbers them as read. An empty table gives an empty result.
     """
     rows = stored(
         map_texts(
             docs,
-            {"row_id": F.monotonically_increasing_id(), key: F.col(key)},
+            {"row_id": row_number(docs), key: F.col(key)},
             F.col(text),
             lambda texts: {"fingerprint": [simhash(t, shingle) for t in texts]},
             "fingerprint long",

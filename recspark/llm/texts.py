@@ -12,14 +12,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from recspark.plans.stored import stored
+
 # Bytes of text a task works on at once; a single longer text is still taken whole.
 SLICE_BYTES = 4 << 20
+# The column that holds row numbers once they are written.
+ROW = "__row_id"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows written once with their numbers, so that every later read sees the same ones, however it is split."""
+    return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+
+
+def row_number(docs: DataFrame) -> Column:
+    """The written number of each row, or else a new one that holds for a single read."""
+    return F.col(ROW) if ROW in docs.columns else F.monotonically_increasing_id()
+
+
 def remainder(key: str, divisor: int) -> Column:
     """crc32 of the key written as text, modulo ``divisor``: the hold-out rule of the trained models."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % divisor
