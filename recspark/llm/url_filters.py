@@ -2,7 +2,9 @@
 
 Trust starts at hosts whose pages the rules allow and follows links forward: what good hosts link to is likely good.
 Distrust starts at hosts whose pages the rules block and follows links backward: what links to bad hosts is likely bad.
-Both are personalised PageRank over the distinct host edges. They start from the share of a host's pages that the
+Each link weighs one part in all links of the host that has it. So trust is personalised PageRank over the distinct host
+edges, and distrust tells how much of a host's links lead to bad ones, no matter how many others link there too. Both
+start from the share of a host's pages that the
 rules judge so, and a host without links keeps that share. A host is blocked if its distrust passes both its trust and a
 threshold.
 
@@ -59,13 +61,12 @@ def rule_verdict(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
 
 
 def propagate(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """(kind, host, score): seeds' scores carried along the edges of their kind, (kind, source, target).
+    """(kind, host, score): seeds' scores carried along the edges of their kind, (kind, source, target, degree).
 
-    Each host passes its score on in equal parts. Rounds end when no score changes any more; each one writes its scores
+    An edge passes on one part in ``degree`` of its source's score. Rounds end when no score changes any more; each one writes its scores
     to the shared scratch folder.
     """
-    degree = edges.groupBy("kind", "source").agg(F.count("*").alias("degree"))
-    parts = stored(edges.join(degree, ["kind", "source"]), "host-edges")
+    parts = stored(edges, "host-edges")
     start = seeds.select("kind", "host", F.col("score").alias("start"))
     now = Stored(seeds.select("kind", "host", "score", F.lit(1.0).alias("change")), "host-scores")
     for _ in range(ROUNDS):
@@ -101,8 +102,11 @@ def judge_urls(
     links = judged.where("host != ''").select("host", F.explode(targets).alias("to"))
     links = links.select("host", F.translate("to", UPPER, LOWER).alias("to")).where("host != to").distinct()
     links = stored(links, "host-links")
-    forward = links.select(F.lit("trust").alias("kind"), F.col("host").alias("source"), F.col("to").alias("target"))
-    backward = links.select(F.lit("distrust").alias("kind"), F.col("to").alias("source"), F.col("host").alias("target"))
+    links = links.join(links.groupBy("host").agg(F.count("*").alias("degree")), "host")
+    edges = lambda kind, source, target: links.select(
+        F.lit(kind).alias("kind"), F.col(source).alias("source"), F.col(target).alias("target"), "degree"
+    )
+    forward, backward = edges("trust", "host", "to"), edges("distrust", "to", "host")
     share = lambda verdict: F.avg(F.coalesce((F.col("fit.verdict") == verdict).cast("double"), F.lit(0.0)))
     hosts = judged.where("host != ''").groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust"))
     seeds = hosts.unpivot("host", ["trust", "distrust"], "kind", "score").where("score > 0")

@@ -31,8 +31,17 @@ def test_links_carry_trust_forward_and_distrust_backward(spark):
     ]
     frame = spark.createDataFrame(pages, "id long, url string, html string")
     got = {r.id: r for r in judge_urls(frame, "id", "url", "html").collect()}
-    # fine.org and farm.org share the distrust of bad.net, 0.425 each; none reaches the threshold alone.
-    assert abs(got[2].distrust - 0.425) < 1e-3 and abs(got[4].distrust - 0.425) < 1e-3
+    # fine.org and farm.org link to bad.net only; that both do makes neither better.
+    assert abs(got[2].distrust - 0.85) < 1e-3 and abs(got[4].distrust - 0.85) < 1e-3 and got[2].verdict == "block"
     assert abs(got[4].trust - 0.85) < 1e-3 and got[2].trust == 0
     one = {r.id: r.verdict for r in judge_urls(frame.where("id != 4"), "id", "url", "html").collect()}
     assert one == {1: "block", 2: "block", 3: "allow", 5: "allow"}
+
+
+def test_farm_of_many_hosts_is_blocked(spark):
+    link = lambda hosts: " ".join(f'<a href="https://{h}/">x</a>' for h in hosts)
+    bad = [f"bad{i}.net" for i in range(10)]
+    pages = [(f"http://{h}/es/", "") for h in bad] + [(f"http://farm{i}.org/", link(bad)) for i in range(100)]
+    pages += [("http://behind.org/", link(["farm1.org"])), ("http://wide.org/", link(["bad1.net", "a.org", "b.org"]))]
+    got = judge_urls(spark.createDataFrame(pages, "url string, html string"), "url", "url", "html").collect()
+    assert [r.host for r in got if r.verdict == "allow"] == ["wide.org"]
