@@ -21,6 +21,7 @@ from recspark.jobs.encoding import run_index_job
 from recspark.jobs.splits import K_FOLDS, labelled
 from recspark.operators import activity, als_tuning, model, ranking, splits
 from recspark.plans.rows import materialize
+from recspark.plans.stored import released_after
 from recspark.session import scratch_path
 from recspark.sources.history import append_run, read_history, run_record
 from recspark.sources.parquet import read_typed
@@ -171,6 +172,7 @@ def _record(spark, *, model_path, data_path, exp, results, score_col, test_row,
     )
 
 
+@released_after()
 def run_holdout_experiment(
     spark: SparkSession, data_path: str, model_path: str, history_path: str, exp: Experiment = DEFAULT_EXPERIMENT
 ) -> DataFrame:
@@ -208,6 +210,7 @@ def experiment_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@released_after()
 def run_cv_experiment(
     spark: SparkSession, indexed_path: str, model_path: str, history_path: str, exp: Experiment = DEFAULT_EXPERIMENT
 ) -> DataFrame:

@@ -12,7 +12,8 @@ no factor (never seen in training, or null) are dropped when scoring.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from recspark.columns import DEFAULT, Columns
 from recspark.operators import encoding
+from recspark.plans.rows import materialize
 from recspark.plans.skew import DEFAULT_ROWS_PER_BUCKET, hot_keys, salted_join
 
 # How many blocks ALS cuts users and items into: about the cores of the cluster. The factors depend on it, so it is a
@@ -54,6 +56,7 @@ class IdEncoder:
     users: DataFrame  # (raw user id, _user_index, _rows)
     items: DataFrame  # (raw item id, _item_index, _rows)
     cols: Columns = DEFAULT
+    _hot: dict = field(default_factory=dict, repr=False)  # what ``hot`` found, by side and budget
 
     @classmethod
     def build(cls, train: DataFrame, cols: Columns = DEFAULT) -> IdEncoder:
@@ -64,13 +67,24 @@ class IdEncoder:
         users = users.withColumn(_U, encoding.checked_int(F.col(_U), "user index"))
         items = encoding.build_dictionary(rows, cols.item, _I)
         items = items.withColumn(_I, encoding.checked_int(F.col(_I), "item index"))
-        return cls(users, items, cols)
+        return cls(materialize(users), materialize(items), cols)
 
     @classmethod
     def of_indexed(cls, rows: DataFrame, cols: Columns = DEFAULT) -> IdEncoder:
         """The dictionaries that rows from ``already_encoded`` were numbered with, read off the rows themselves."""
         pairs = lambda key, index: rows.groupBy(key, index).agg(F.count(F.lit(1)).alias("_rows"))
-        return cls(pairs(cols.user, _U), pairs(cols.item, _I), cols)
+        return cls(materialize(pairs(cols.user, _U)), materialize(pairs(cols.item, _I)), cols)
+
+    def hot(self, index: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame | None:
+        """The hot keys of one side, looked up once for all plans that score with it; None if there are none.
+
+        Their number is bounded (``plans.skew``), so they are held as local rows.
+        """
+        if (index, rows_per_bucket) not in self._hot:
+            found = hot_keys(self.users if index == _U else self.items, [index], "_rows", rows_per_bucket)
+            rows = found.collect()
+            self._hot[index, rows_per_bucket] = found.sparkSession.createDataFrame(rows, found.schema) if rows else None
+        return self._hot[index, rows_per_bucket]
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Rows whose user and item are both in the dictionaries, with their dense indexes attached."""
@@ -106,19 +120,8 @@ class RatingModel:
         return users.unionByName(items)
 
     def predict_encoded(self, encoded: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-        """Score rows that already carry dense indexes; the indexes are dropped from the result.
-
-        A popular item's rows spread over several tasks when they meet its factors, and so do a very active user's.
-        """
-        out = encoded
-        sides = ((_U, self.encoder.users, self.als.userFactors), (_I, self.encoder.items, self.als.itemFactors))
-        for index, ids, factors in sides:
-            found = factors.select(F.col("id").alias(index), F.col("features").alias(f"{index}_factors"))
-            out = salted_join(out, found, [index], hot=hot_keys(ids, [index], "_rows", rows_per_bucket))
-        products = F.zip_with(f"{_U}_factors", f"{_I}_factors", lambda a, b: a * b)
-        dot = F.aggregate(products, F.lit(0.0).cast("float"), lambda total, x: total + x)
-        kept = [c for c in encoded.columns if c not in (_U, _I)]
-        return out.select(*kept, dot.alias(self.encoder.cols.prediction))
+        """Score rows that already carry dense indexes; the indexes are dropped from the result."""
+        return score_encoded(encoded, self.als.userFactors, self.als.itemFactors, self.encoder, (), (), rows_per_bucket)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """``rows`` plus a float ``prediction``; rows whose user or item has no factor are dropped."""
@@ -135,6 +138,31 @@ class RatingModel:
         return cls(ALSModel.load(f"{path}/als"), IdEncoder.load(spark, path, cols))
 
 
+def score_encoded(
+    encoded: DataFrame,
+    user_factors: DataFrame,
+    item_factors: DataFrame,
+    encoder: IdEncoder,
+    user_tags: Sequence[str],
+    item_tags: Sequence[str],
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Score encoded rows with the factors (id, features) of one model, or of many at once.
+
+    With many, the factor tables have columns that name their model. Rows meet user factors of the same
+    ``user_tags``, then item factors of the same ``item_tags``; tags that only the user factors have are added to the rows.
+    A popular item's rows spread over several tasks when they meet its factors, and so do a very active user's.
+    """
+    out = encoded
+    for index, factors, tags in ((_U, user_factors, user_tags), (_I, item_factors, item_tags)):
+        found = factors.withColumnsRenamed({"id": index, "features": f"{index}_factors"})
+        out = salted_join(out, found, [*tags, index], hot=encoder.hot(index, rows_per_bucket))
+    products = F.zip_with(f"{_U}_factors", f"{_I}_factors", lambda a, b: a * b)
+    dot = F.aggregate(products, F.lit(0.0).cast("float"), lambda total, x: total + x)
+    kept = [c for c in encoded.columns if c not in (_U, _I)]
+    return out.select(*kept, *[t for t in item_tags if t not in kept], dot.alias(encoder.cols.prediction))
+
+
 def already_encoded(rows: DataFrame, user_index: str, item_index: str) -> DataFrame:
     """Rows whose dense int indexes stand in the named columns, in the form that ``fit_encoded`` and scoring take."""
     return rows.withColumnsRenamed({user_index: _U, item_index: _I})

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from recspark.columns import DEFAULT, Columns
 from recspark.functions.exact import exact_avg, exact_sum
-from recspark.plans.rows import one_row
+from recspark.plans.rows import materialize, one_row
 from recspark.plans.skew import DEFAULT_ROWS_PER_BUCKET, hot_keys, salted_join
 
 # Metric names and which direction is better.
@@ -136,16 +136,20 @@ def _ideal_dcg(m: Column) -> Column:
     )
 
 
-def per_user_ranking(scored: DataFrame, k: int = 10, cols: Columns = DEFAULT, by: Sequence[str] = ()) -> DataFrame:
+def per_user_ranking(
+    scored: DataFrame, k: int = 10, cols: Columns = DEFAULT, by: Sequence[str] = (), top: DataFrame | None = None
+) -> DataFrame:
     """Per user: n_scored, precision, average_precision (at k), average_precision_uncut and ndcg.
 
+    ``top`` is the result of ``top_k_predicted``, if there is one already.
+
     Reads the scored rows three times: the top-k window (shuffling at most k rows plus ties per user and
     map task), the per-(user, rating) counts (a tiny partial aggregate) and the per-(user, item) maximum
     rating (the one full shuffle, on a key without heavy values).
     """
     _check_k(k)
     keys = list(by) + [cols.user]
-    top = top_k_predicted(scored, k, cols, by)
+    top = top if top is not None else top_k_predicted(scored, k, cols, by)
     pos_w = Window.partitionBy(*keys).orderBy(F.col(cols.prediction).desc(), F.col(cols.item).asc())
     p_rows = top.select(*keys, cols.item, F.row_number().over(pos_w).alias("pos"))
     counts = rating_counts(scored, cols, by)
@@ -187,9 +191,11 @@ def per_user_ranking(scored: DataFrame, k: int = 10, cols: Columns = DEFAULT, by
     )
 
 
-def ranking_metrics(scored: DataFrame, k: int = 10, cols: Columns = DEFAULT, by: Sequence[str] = ()) -> DataFrame:
+def ranking_metrics(
+    scored: DataFrame, k: int = 10, cols: Columns = DEFAULT, by: Sequence[str] = (), top: DataFrame | None = None
+) -> DataFrame:
     """Per group of ``by``: the user means precisionAt, meanAveragePrecision, ndcgAt and the uncut MAP."""
-    per_user = per_user_ranking(scored, k, cols, by)
+    per_user = per_user_ranking(scored, k, cols, by, top)
     return per_user.groupBy(*by).agg(
         exact_avg(F.col("precision")).alias("precisionAt"),
         exact_avg(F.col("average_precision")).alias("meanAveragePrecision"),
@@ -198,12 +204,14 @@ def ranking_metrics(scored: DataFrame, k: int = 10, cols: Columns = DEFAULT, by:
     )
 
 
-def error_metrics(scored: DataFrame, k: int = 10, cols: Columns = DEFAULT, by: Sequence[str] = ()) -> DataFrame:
+def error_metrics(
+    scored: DataFrame, k: int = 10, cols: Columns = DEFAULT, by: Sequence[str] = (), top: DataFrame | None = None
+) -> DataFrame:
     """Per group of ``by``: rmse, mae and r2 pooled over the rows of each user's predicted top k.
 
     r2 is null when there are no rows or all their ratings are equal.
     """
-    rows = top_k_predicted(scored, k, cols, by)
+    rows = top if top is not None else top_k_predicted(scored, k, cols, by)
     err = F.col(cols.rating).cast("double") - F.col(cols.prediction).cast("double")
     whole = "decimal(38,0)"
     agg = rows.groupBy(*by).agg(
@@ -260,8 +268,10 @@ def metrics_report(scored: DataFrame, k: int = 10, cols: Columns = DEFAULT, metr
     names = list(metrics or DIRECTIONS)
     for m in names:
         check_metric(m)
-    ranking = _empty_safe(ranking_metrics(scored, k, cols).select(*RANKING_METRICS), RANKING_METRICS, ())
-    errors = _empty_safe(error_metrics(scored, k, cols).select(*ERROR_METRICS), ERROR_METRICS, ())
+    # Both kinds of metric look at the same rows, about k for each user.
+    top = materialize(top_k_predicted(scored, k, cols).select(cols.user, cols.item, cols.rating, cols.prediction))
+    ranking = _empty_safe(ranking_metrics(scored, k, cols, top=top).select(*RANKING_METRICS), RANKING_METRICS, ())
+    errors = _empty_safe(error_metrics(scored, k, cols, top=top).select(*ERROR_METRICS), ERROR_METRICS, ())
     wide = one_row(ranking, errors)
     rows = F.explode(
         F.array(

@@ -4,7 +4,7 @@ A window with no partitioning (``row_number() over (order by ...)``) runs in one
 
 1. range-partition and sort the rows (or, when any order will do, keep the existing partitions),
 2. tag each row with its partition id and its position inside the partition,
-3. checkpoint, so the tags stay fixed even if a task is re-run and the range bounds are re-sampled,
+3. write them once, so the tags stay fixed even if a task is re-run and the range bounds are re-sampled,
 4. count the rows of each partition and turn the counts into start offsets. The offset table has one row
    per partition, a proven bound, so it is broadcast.
 
@@ -19,17 +19,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recspark.session import checkpoint_dir
+from recspark.plans.stored import stored
 
 _PID = "_pid"
 _MID = "_mid"
 
 
 def _tag(df: DataFrame) -> DataFrame:
-    """Attach the partition id and a per-partition increasing id, then pin them with a checkpoint."""
-    checkpoint_dir(df.sparkSession)
-    tagged = df.withColumn(_PID, F.spark_partition_id()).withColumn(_MID, F.monotonically_increasing_id())
-    return tagged.checkpoint(eager=True)
+    """Attach the partition id and a per-partition increasing id, then pin them by writing the rows once."""
+    return stored(df.withColumn(_PID, F.spark_partition_id()).withColumn(_MID, F.monotonically_increasing_id()), "tagged-rows")
 
 
 def _sorted(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recspark.plans.stored import stored
+
 
 def one_row(*parts: DataFrame) -> DataFrame:
     """Merge one-row DataFrames with disjoint columns into one row.
@@ -22,12 +24,9 @@ def one_row(*parts: DataFrame) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's shared checkpoint folder and continue from the written copy.
+    """Write ``df`` to the session's shared scratch folder and continue from the written copy.
 
     Use it for a table that several later steps read: they scan the stored copy instead of re-running
     its plan, and the copy survives the loss of an executor.
     """
-    from recspark.session import checkpoint_dir
-
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return stored(df, "rows")

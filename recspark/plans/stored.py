@@ -7,12 +7,18 @@ as their maker drops them; what is left goes with ``drop_stored`` or when the se
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from recspark.session import scratch_path
 
 # Tables this process has written and not dropped yet: path by the id of the frame that reads it.
 _made: dict[str, str] = {}
+# The tables written within the innermost ``released_after`` block of this thread.
+_inside: ContextVar[list[Stored] | None] = ContextVar("inside", default=None)
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -30,6 +36,8 @@ class Stored:
         files, place = _file_system(self._spark, self.path)
         files.deleteOnExit(place)
         _made[self.path] = name
+        if (tables := _inside.get()) is not None:
+            tables.append(self)
         df.write.parquet(self.path)
         self.frame = self._spark.read.schema(df.schema).parquet(self.path)
 
@@ -44,6 +52,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return Stored(df, name).frame
 
 
+@contextmanager
+def released_after() -> Iterator[None]:
+    """Delete the intermediate tables written in the block once it ends.
+
+    For jobs that write their result themselves: what they return must not read such a table any more.
+    """
+    tables: list[Stored] = []
+    token = _inside.set(tables)
+    try:
+        yield
+    finally:
+        _inside.reset(token)
+        for table in tables:
+            table.drop()
+
+
 def drop_stored(spark: SparkSession) -> None:
     """Delete every intermediate table this process still holds; call it once the results are written."""
     for path in list(_made):

@@ -1,9 +1,9 @@
 """JSON-lines review records: strict typed scan, quarantine of malformed lines and normalisation.
 
-Each line is parsed once into a VARIANT value inside the JVM. A line counts as a record when it is one
-complete JSON object; a field is kept only when its JSON type is the declared one (a string id, a boolean
-read flag, an integer rating, a string review text), so that for example a rating written as the string
-"4" or a read flag written as 1 becomes null instead of being coerced. Other fields are ignored.
+A line counts as a record when it is one complete JSON object. Where a key is repeated, its last value counts. A field is
+kept only when its JSON type is the declared one (a string id, a boolean read flag, an integer rating, a string review
+text), so that for example a rating written as the string "4" or a read flag written as 1 becomes null instead of being
+coerced. Other fields are ignored.
 """
 
 from __future__ import annotations
@@ -13,32 +13,32 @@ from pyspark.sql import functions as F
 
 from recspark.sources.schemas import LINES
 
-_V = "_v"
-
-
-def _field(path: str, json_type: str, spark_type: str) -> Column:
-    """The field at ``path`` as ``spark_type`` when its JSON type is ``json_type``, else null."""
-    value = F.try_variant_get(F.col(_V), path, "variant")
-    return F.when(F.schema_of_variant(value) == json_type, F.try_variant_get(F.col(_V), path, spark_type))
-
-
 # White space around a JSON value.
 _SPACE = " \t\r\n"
-# Follows the line inside an array. A complete value leaves it in second place; anything after the value does not.
-_END = 7919
+# The standard's syntax, without the extensions that Spark's reader allows.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _is_blank(line: Column) -> Column:
     return F.btrim(line, F.lit(_SPACE)) == ""
 
 
-def _parsed(lines: DataFrame, line_col: str) -> DataFrame:
-    """The line's value in column ``_v`` if it is one complete JSON object, else null."""
-    whole = F.try_parse_json(F.concat(F.lit("["), F.col(line_col), F.lit(f",{_END}]")))
-    part = lambda i, kind: F.try_variant_get(F.col(_V), f"$[{i}]", kind)
-    alone = (part(1, "int") == _END) & part(2, "variant").isNull()
-    is_object = F.schema_of_variant(part(0, "variant")).startswith("OBJECT")
-    return lines.withColumn(_V, whole).withColumn(_V, F.when(alone & is_object, part(0, "variant")))
+def _is_object(line: Column) -> Column:
+    """Whether the line is one complete JSON object.
+
+    The parser ignores what follows a value. So the line is read as the first element of an array whose second one is
+    the line's own digest, which no line can hold: text after the object would take that place.
+    """
+    digest = F.md5(line.cast("binary"))
+    parts = F.from_json(F.concat(F.lit("["), line, F.lit(',"'), digest, F.lit('"]')), "array<string>", _STRICT)
+    whole = (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == digest)
+    return F.coalesce(F.btrim(line, F.lit(_SPACE)).startswith("{") & whole, F.lit(False))
+
+
+def _field(name: str, json_type: str, spark_type: str) -> Column:
+    """The parsed field as ``spark_type`` when its JSON type is ``json_type``, else null."""
+    value = F.col(f"_fields.{name}")
+    return F.when(F.schema_of_variant(value) == json_type, F.try_variant_get(value, "$", spark_type)).alias(name)
 
 
 def scan_records(
@@ -48,15 +48,16 @@ def scan_records(
 
     ``keep`` names input columns copied through (the line id by default), ``more`` further text fields to read.
     """
-    parsed = _parsed(lines, line_col)
-    return parsed.where(F.col(_V).isNotNull()).select(
+    texts = ("review_text_incomplete", *more)
+    names = ("user_id", "book_id", "is_read", "rating", *texts)
+    fields = F.from_json(F.col(line_col), ", ".join(f"{name} variant" for name in names), _STRICT)
+    return lines.where(_is_object(F.col(line_col))).withColumn("_fields", fields).select(
         *keep,
-        _field("$.user_id", "STRING", "string").alias("user_id"),
-        _field("$.book_id", "STRING", "string").alias("book_id"),
-        _field("$.is_read", "BOOLEAN", "boolean").alias("is_read"),
-        _field("$.rating", "BIGINT", "int").alias("rating"),
-        _field("$.review_text_incomplete", "STRING", "string").alias("review_text_incomplete"),
-        *[_field(f"$.{name}", "STRING", "string").alias(name) for name in more],
+        _field("user_id", "STRING", "string"),
+        _field("book_id", "STRING", "string"),
+        _field("is_read", "BOOLEAN", "boolean"),
+        _field("rating", "BIGINT", "int"),
+        *[_field(name, "STRING", "string") for name in texts],
     )
 
 
@@ -73,8 +74,7 @@ def record_time(text: Column) -> Column:
 
 def malformed_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Lines that are not blank and are not one complete JSON object, with their input columns."""
-    parsed = _parsed(lines, line_col)
-    return parsed.where(~_is_blank(F.col(line_col)) & F.col(_V).isNull()).drop(_V)
+    return lines.where(~_is_blank(F.col(line_col)) & ~_is_object(F.col(line_col)))
 
 
 def normalize_records(records: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from recspark.jobs import encoding as encoding_jobs
 from recspark.operators import encoding
+from recspark.plans.stored import drop_stored
+from recspark.session import checkpoint_dir
+from recspark.sources.parquet import UnfinishedTable
 from recspark.sources.schemas import INTERACTIONS
 from tests.conftest import bag, data_dir
 
@@ -52,3 +57,19 @@ def test_lookup_keeps_rows_whose_key_is_absent(spark):
     d = encoding.build_dictionary(rated, "book_id", "book_id_index", start=1)
     got = {r["user_id"]: r["book_id_index"] for r in encoding.index_lookup(rows, d).collect()}
     assert got == {1: 1, 2: None, 3: None}
+
+
+def test_index_job_leaves_only_its_outputs_and_repeats_an_unfinished_write(spark, tmp_path):
+    source, target = str(tmp_path / "log"), str(tmp_path / "indexed")
+    spark.createDataFrame([(i % 3, i, 1, 5, 0) for i in range(9)], INTERACTIONS).write.parquet(source)
+    os.makedirs(f"{target}/_temporary/0")  # what a write leaves that stopped midway
+    folder = checkpoint_dir(spark).removeprefix("file:")
+    drop_stored(spark)
+    before = set(os.listdir(folder))
+    table = encoding_jobs.run_index_job(spark, source, target)
+    assert sorted(r["row_index"] for r in table.collect()) == list(range(9))
+    assert set(os.listdir(folder)) == before
+    assert encoding_jobs.run_index_job(spark, str(tmp_path / "none"), target).count() == 9  # complete: nothing is read
+    os.remove(f"{target}/_SUCCESS")
+    with pytest.raises(UnfinishedTable):
+        encoding_jobs.run_index_job(spark, source, target)

@@ -111,6 +111,16 @@ def test_typed_read_refuses_missing_or_mistyped_columns(spark):
         read_typed(spark, wrong)
 
 
+def test_typed_read_checks_every_file(spark):
+    folder = os.path.join(tempfile.mkdtemp(), "mixed")
+    whole = spark.createDataFrame([(1, 1, 1, 1, 1)], INTERACTIONS)
+    write_overwrite(whole.repartition(2).union(whole), folder)
+    assert read_typed(spark, folder).count() == 2
+    write_append(whole.drop("is_reviewed"), folder)
+    with pytest.raises(SchemaMismatch, match="missing column is_reviewed"):
+        read_typed(spark, folder)
+
+
 def test_write_modes(spark):
     root = tempfile.mkdtemp()
     a = spark.createDataFrame([(1, 1, 1, 1, 1)], INTERACTIONS)
@@ -138,3 +148,12 @@ def test_a_line_is_one_complete_json_object_with_any_white_space_around(spark):
     df = spark.createDataFrame(list(enumerate(good + bad + blank)), "line_id long, line string")
     assert {r["line_id"] for r in jsonl.scan_records(df).collect()} == set(range(len(good)))
     assert {r["line"] for r in jsonl.malformed_lines(df).collect()} == set(bad)
+
+
+def test_repeated_keys_and_text_that_imitates_the_end(spark):
+    # Made-up lines: objects with a repeated key, then lines that go on after their object.
+    good = ['{"user_id": "a", "user_id": "b", "rating": 1, "rating": 5}', '{"user_id": {"x": 1, "x": 2}, "rating": 3}']
+    bad = ['{"user_id": "a"},7919]', '{"user_id": "a"},"7919"]', "{'user_id': 'a'}", '{"user_id": NaN}', '{"user_id": "a"} // b']
+    df = _lines(spark, good + bad)
+    assert [(r["user_id"], r["rating"]) for r in jsonl.scan_records(df).orderBy("line_id").collect()] == [("b", 5), (None, 3)]
+    assert {r["line"] for r in jsonl.malformed_lines(df).collect()} == set(bad)
