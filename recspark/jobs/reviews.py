@@ -51,3 +51,18 @@ WHERE trim(user_id, ' ') <> '' AND trim(book_id, ' ') <> ''
 QUALIFY row_number() OVER (PARTITION BY trim(user_id, ' '), trim(book_id, ' ')
                            ORDER BY updated_at DESC NULLS LAST, line_id DESC) = 1
 """
+
+
+def reading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reader's active spells, with pauses of 30 days or more between them, to see who returns and who drifts away."""
+    return reviews.sessions(current_reviews(spark, data_dir))
+
+
+READING_SESSIONS_SQL = f"""
+WITH dated AS (SELECT user_id, updated_at FROM ({CURRENT_REVIEWS_SQL}) WHERE updated_at IS NOT NULL),
+placed AS (SELECT *, lag(updated_at) OVER (PARTITION BY user_id ORDER BY updated_at) AS before FROM dated),
+numbered AS (SELECT *, count(*) FILTER (before IS NULL OR epoch_us(updated_at) - epoch_us(before) >= 2592000000000)
+                       OVER (PARTITION BY user_id ORDER BY updated_at) AS session FROM placed)
+SELECT user_id, min(updated_at) AS started_at, max(updated_at) AS ended_at, count(*) AS n_books
+FROM numbered GROUP BY user_id, session
+"""

@@ -10,6 +10,8 @@ list the distinct keys and tell which keys are hot.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,3 +103,19 @@ def id_dictionaries(df: DataFrame, keys: list[str], start: int = 0) -> DataFrame
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def grow_dictionary(old: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """(id_column, key, key_index, is_new): the dictionaries of ``id_dictionaries``, with the keys of ``rows`` that they lack.
+
+    Old keys keep their index. New ones get the next free numbers in key order, so tables and models built on the old
+    dictionary stay valid. Growing again with the same rows changes nothing.
+    """
+    parts = [old.select("id_column", "key", "key_index", F.lit(False).alias("is_new"))]
+    for column in keys:
+        mine = old.where(F.col("id_column") == column)
+        free = (mine.agg(F.max("key_index")).first()[0] if not mine.isEmpty() else -1) + 1
+        found = rows.select(F.col(column).alias("key")).dropna().distinct().join(mine.select("key"), "key", "left_anti")
+        added = global_index(found, [F.col("key").asc()], name="key_index", start=free)
+        parts.append(added.select(F.lit(column).alias("id_column"), "key", "key_index", F.lit(True).alias("is_new")))
+    return reduce(DataFrame.unionByName, parts)

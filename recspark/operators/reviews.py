@@ -56,3 +56,15 @@ def current_records(records: DataFrame) -> DataFrame:
     named = records.withColumns({k: F.trim(k) for k in keys}).where("user_id <> '' AND book_id <> ''")
     newest = named.groupBy(*keys).agg(F.max(F.struct(*rest)).alias("newest"))
     return newest.select(*keys, *[f"newest.{c}" for c in ("is_read", "rating", "is_reviewed", "updated_at", "line_id")])
+
+
+def sessions(records: DataFrame, pause: str = "720 hours") -> DataFrame:
+    """(user_id, started_at, ended_at, n_books): each reader's dated records, divided where ``pause`` or more lies between two.
+
+    ``records`` has one row per reader and book. Records without ``updated_at`` belong to no session.
+    """
+    dated = records.where(F.col("updated_at").isNotNull())
+    spells = dated.groupBy("user_id", F.session_window("updated_at", pause)).agg(
+        F.min("updated_at").alias("started_at"), F.max("updated_at").alias("ended_at"), F.count("*").alias("n_books")
+    )
+    return spells.select("user_id", "started_at", "ended_at", "n_books")

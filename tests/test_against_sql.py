@@ -71,6 +71,9 @@ CASES = [
     (catalog, "rating_distribution"),
     (ingest, "reviews_to_parquet"),
     (reviews, "reading_timeline"),
+    (reviews, "reading_sessions"),
+    (encoding, "grown_dictionary"),
+    (catalog, "similar_books"),
     (reviews, "current_reviews"),
 ]
 
