@@ -23,11 +23,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from recspark.llm.texts import map_texts, read_table, row_number
+from recspark.llm.texts import map_texts, read_table, row_number, slices
 from recspark.plans.stored import stored
 
 # Words in a shingle; an item of fewer words is one shingle.
 SHINGLE = 3
+# Places that a task holds at once.
+PLACES = 100_000
 # log2 of the bits in the broadcast table: 2 MB.
 TABLE_BITS = 24
 
@@ -75,10 +77,10 @@ def _item_shingles(items: DataFrame, item_key: str, text: str) -> DataFrame:
     def cut(texts):
         words = [words_of(t) for t in texts]
         hashes = [_shingles(w, min(SHINGLE, max(len(w), 1))).view(np.int64) for w in words]
-        return {"words": [[x.decode() for x in w] for w in words], "shingles": hashes}
+        return {"words": words, "shingles": hashes}
 
     whole = map_texts(
-        items, {"item": F.col(item_key)}, F.col(text), cut, "words array<string>, shingles array<bigint>"
+        items, {"item": F.col(item_key)}, F.col(text), cut, "words array<binary>, shingles array<bigint>"
     )
     return whole.where(F.size("words") > 0)
 
@@ -134,40 +136,48 @@ def _prefixes(items: DataFrame, counts: DataFrame, window: int) -> DataFrame:
 
 
 def _find(docs: DataFrame, carry: dict[str, Column], text: str, table, sizes: list[int], window: int) -> DataFrame:
-    """Each document's number of words and its places with a shingle that the bit table lets pass."""
-    places = pa.list_(
-        pa.struct(
-            [
-                ("shingle", pa.int64()),
-                ("at", pa.int64()),
-                ("before", pa.list_(pa.string())),
-                ("after", pa.list_(pa.string())),
-            ]
-        )
-    )
+    """Each document's number of words and its places with a shingle that the bit table lets pass.
 
-    def find(texts):
-        lengths, found = [], []
-        for t in texts:
-            words = words_of(t)
-            lengths.append(len(words))
-            here = []
-            for size in sizes:
-                hashes = _shingles(words, size)
-                for at in np.flatnonzero(table.value[_slot(hashes)]).tolist():
-                    here.append(
-                        {
-                            "shingle": int(hashes[at].view(np.int64)),
-                            "at": at,
-                            "before": [w.decode() for w in words[max(at - window + 1, 0) : at][::-1]],
-                            "after": [w.decode() for w in words[at : at + window]],
-                        }
-                    )
-            found.append(here)
-        return {"n_words": lengths, "places": pa.array(found, places)}
-
-    schema = "n_words bigint, places array<struct<shingle: bigint, at: bigint, before: array<string>, after: array<string>>>"
-    return map_texts(docs, carry, F.col(text), find, schema)
+    A document with very many places gets further rows for them, without a number of words, so that a task never holds
+    more than a fixed number.
+    """
+    words_type = pa.list_(pa.binary())
+    place = pa.struct([("shingle", pa.int64()), ("at", pa.int64()), ("before", words_type), ("after", words_type)])
+    source = docs.select(*[c.alias(n) for n, c in carry.items()], F.make_valid_utf8(text).cast("binary").alias("__text"))
+
+    kept = list(carry)
+
+    def places(words):
+        for size in sizes:
+            hashes = _shingles(words, size)
+            # An item shorter than a shingle is one itself, so nothing around it matters.
+            left, right = (window - 1, window) if size == SHINGLE else (0, size)
+            for at in np.flatnonzero(table.value[_slot(hashes)]).tolist():
+                yield int(hashes[at].view(np.int64)), at, words[max(at - left, 0) : at][::-1], words[at : at + right]
+
+    def run(batches):
+        for piece in slices(batches, "__text"):
+            rows, lengths, found, held = [], [], [], 0
+
+            def made():
+                columns = [piece.column(n).take(pa.array(rows, pa.int64())) for n in kept]
+                columns += [pa.array(lengths, pa.int64()), pa.array(found, pa.list_(place))]
+                return pa.RecordBatch.from_arrays(columns, [*kept, "n_words", "places"])
+
+            for i, cell in enumerate(piece.column("__text")):
+                words = words_of(cell.as_py())
+                rows.append(i), lengths.append(len(words)), found.append([])
+                for each in places(words):
+                    found[-1].append(dict(zip(("shingle", "at", "before", "after"), each)))
+                    held += 1
+                    if held == PLACES:
+                        yield made()
+                        rows, lengths, found, held = [i], [None], [[]], 0
+            yield made()
+
+    kinds = ", ".join(f"{n} {source.schema[n].dataType.simpleString()}" for n in kept)
+    schema = f"{kinds}, n_words bigint, places array<struct<shingle: bigint, at: bigint, before: array<binary>, after: array<binary>>>"
+    return source.mapInArrow(run, schema)
 
 
 def _common(a: str, b: str) -> str:
@@ -212,7 +222,7 @@ def benchmark_overlap(
         "s.n + greatest(x.b - greatest(x.a, s.reached), 0L) as n, greatest(s.reached, x.b) as reached), s -> s.n)"
     )
     hits = hits.select("row_id", covered.alias("n_hit"), "items")
-    return found.select("row_id", "doc", "n_words").join(hits, "row_id", "left").select(
+    return found.where("n_words IS NOT NULL").select("row_id", "doc", "n_words").join(hits, "row_id", "left").select(
         "row_id",
         F.col("doc").alias(key),
         "n_words",

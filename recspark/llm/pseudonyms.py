@@ -12,7 +12,7 @@ import datetime
 import os
 import re
 import secrets
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 from math import isqrt
 
@@ -157,6 +157,19 @@ def _account(text: str, move: Move) -> str | None:
     return "".join(c if c == " " else next(full) for c in text)
 
 
+def _account_places(text: str) -> list[tuple[int, int]]:
+    """Where account numbers stand in a run of groups that may go on with other words: each is as long as possible."""
+    keep, places, at = lambda value, size, kind: value, [], 0
+    while match := _PATTERNS["iban"][0].search(text, at):
+        start, end = match.span()
+        while end > start and _account(text[start:end], keep) is None:
+            end = text.rfind(" ", start, end)
+        if end > start:
+            places.append((start, end))
+        at = max(end, start + 1)
+    return places
+
+
 def _date(text: str, move: Move) -> str | None:
     for shape in ("%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%d/%m/%Y"):
         try:
@@ -197,19 +210,28 @@ _PATTERNS = {kind: (re.compile(pattern), change) for kind, (pattern, change) in
 _HINT = re.compile(rb"[0-9@=:]")
 
 
+def _places(kind: str, text: str) -> Iterator[tuple[int, int]]:
+    """Where values of a kind may stand in the text."""
+    if kind == "iban":
+        yield from _account_places(text)
+        return
+    pattern = _PATTERNS[kind][0]
+    for match in pattern.finditer(text):
+        if kind == "card":
+            yield from ((match.start() + a, match.start() + b) for a, b in _card_places(match[0]))
+        else:
+            yield match.span("value" if pattern.groupindex and match["value"] is not None else 0)
+
+
 def pseudonymise(text: str, move: Move) -> tuple[str, list[dict]]:
     """The text with each value replaced, and the kinds and pseudonyms in order of their places."""
     taken: list[tuple[int, int, str, str]] = []
-    for kind, (pattern, change) in _PATTERNS.items():
-        for match in pattern.finditer(text):
-            part = "value" if pattern.groupindex and match["value"] is not None else 0
-            first, last = match.span(part)
-            places = _card_places(match[0]) if kind == "card" else [(0, last - first)]
-            for start, end in [(first + a, first + b) for a, b in places]:
-                if any(a < end and start < b for a, b, _, _ in taken):
-                    continue
-                if (new := change(text[start:end], move)) is not None:
-                    taken.append((start, end, kind, new))
+    for kind, (_, change) in _PATTERNS.items():
+        for start, end in _places(kind, text):
+            if any(a < end and start < b for a, b, _, _ in taken):
+                continue
+            if (new := change(text[start:end], move)) is not None:
+                taken.append((start, end, kind, new))
     out, at = [], 0
     taken.sort()
     for start, end, _, new in taken:

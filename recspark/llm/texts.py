@@ -61,10 +61,12 @@ def map_texts(
 ) -> DataFrame:
     """Apply ``function`` to the texts (UTF-8 bytes or None), keeping the ``carry`` columns beside its results.
 
+    Where a text isn't valid UTF-8, the replacement character stands for the bytes that are not.
+
     ``function`` returns one Arrow array, or a list, for each column that ``schema`` adds after the carried
     ones. With ``labelled`` it also gets the carried columns, as an Arrow batch. Only the carried columns are read, so other columns of ``docs`` never clash with the results.
     """
-    source = docs.select(*[c.alias(n) for n, c in carry.items()], text.cast("binary").alias("__text"))
+    source = docs.select(*[c.alias(n) for n, c in carry.items()], F.make_valid_utf8(text).cast("binary").alias("__text"))
     added = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     out = StructType([source.schema[n] for n in carry] + list(added))
     kinds, kept = to_arrow_schema(added), list(carry)

@@ -2,11 +2,10 @@
 
 Trust starts at hosts whose pages the rules allow and follows links forward: what good hosts link to is likely good.
 Distrust starts at hosts whose pages the rules block and follows links backward: what links to bad hosts is likely bad.
-Each link weighs one part in all links of the host that has it. So trust is personalised PageRank over the distinct host
-edges, and distrust tells how much of a host's links lead to bad ones, no matter how many others link there too. Both
-start from the share of a host's pages that the
-rules judge so, and a host without links keeps that share. A host is blocked if its distrust passes both its trust and a
-threshold.
+This is personalised PageRank over the distinct host edges, with both directions on one scale from 0 to 1: a host's score is a
+mix of its own share of such pages and the mean score of its neighbours. There a link weighs one part in all links of the host
+that has it. So it doesn't matter how many others link to the same bad host, and hosts with few bad pages don't talk each other
+up. A host without neighbours keeps its own share. A host is blocked if its distrust passes both its trust and a threshold.
 
 Everything is DataFrame operations. Links are reduced to distinct host edges before the first round, so a host with very
 many pages weighs no more than its neighbours.
@@ -22,8 +21,9 @@ from pyspark.sql import functions as F
 from recspark.llm.texts import read_table
 from recspark.plans.stored import Stored, stored
 
-# Share of a host's score that it passes on, change below which the rounds end, and most rounds.
-DAMPING, SETTLED, ROUNDS = 0.85, 1e-4, 60
+# Weight of the neighbours in a host's score, and change below which the rounds end. Each round shrinks the largest change to
+# DAMPING of it at most, so that takes fewer than 60 rounds on any graph.
+DAMPING, SETTLED = 0.85, 1e-4
 # Distrust from which a host is blocked: that of a host half of whose pages are blocked.
 BLOCKED = 0.5
 
@@ -61,29 +61,30 @@ def rule_verdict(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
 
 
 def propagate(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """(kind, host, score): seeds' scores carried along the edges of their kind, (kind, source, target, degree).
+    """(kind, host, score): seeds' scores carried along the edges of their kind, (kind, source, target, weight).
 
-    An edge passes on one part in ``degree`` of its source's score. Rounds end when no score changes any more; each one writes its scores
-    to the shared scratch folder.
+    Each score is a mix of the host's own and the mean of its edges' sources by weight. Rounds end when no score changes
+    any more; each one writes its scores to the shared scratch folder.
     """
-    parts = stored(edges, "host-edges")
-    start = seeds.select("kind", "host", F.col("score").alias("start"))
-    now = Stored(seeds.select("kind", "host", "score", F.lit(1.0).alias("change")), "host-scores")
-    for _ in range(ROUNDS):
-        old = now.frame.select("kind", "host", F.col("score").alias("old"))
+    total = edges.groupBy("kind", "target").agg(F.sum("weight").alias("total"))
+    parts = edges.join(total, ["kind", "target"]).select("kind", "source", "target", (F.col("weight") / F.col("total")).alias("part"))
+    parts = stored(parts, "host-edges")
+    reached = total.select("kind", F.col("target").alias("host"), F.lit(1 - DAMPING).alias("kept"))
+    own = seeds.join(reached, ["kind", "host"], "left")
+    own = stored(own.select("kind", "host", (F.col("score") * F.coalesce("kept", F.lit(1.0))).alias("score")), "own-scores")
+    now = Stored(seeds.select("kind", "host", "score"), "host-scores")
+    change = 1.0
+    while change >= SETTLED:
+        old = now.frame.select("kind", "host", F.lit(0.0).alias("score"), F.col("score").alias("old"))
         passed = parts.join(now.frame.withColumnRenamed("host", "source"), ["kind", "source"]).select(
-            "kind", F.col("target").alias("host"), (DAMPING * F.col("score") / F.col("degree")).alias("score")
+            "kind", F.col("target").alias("host"), (DAMPING * F.col("score") * F.col("part")).alias("score")
         )
-        terms = start.select("kind", "host", F.col("start").alias("score"), F.lit(0.0).alias("old")).unionByName(
-            passed.withColumn("old", F.lit(0.0))
-        )
-        terms = terms.unionByName(old.select("kind", "host", F.lit(0.0).alias("score"), "old"))
+        terms = own.unionByName(passed).withColumn("old", F.lit(0.0)).unionByName(old)
         summed = terms.groupBy("kind", "host").agg(F.sum("score").alias("score"), F.sum("old").alias("old"))
-        after = Stored(summed.select("kind", "host", "score", F.abs(F.col("score") - F.col("old")).alias("change")), "host-scores")
+        after = Stored(summed.withColumn("change", F.abs(F.col("score") - F.col("old"))).drop("old"), "host-scores")
         now.drop()
         now = after
-        if (now.frame.agg(F.max("change")).first()[0] or 0) < SETTLED:
-            break
+        change = now.frame.agg(F.max("change")).first()[0] or 0.0
     return now.frame.select("kind", "host", "score")
 
 
@@ -104,7 +105,7 @@ def judge_urls(
     links = stored(links, "host-links")
     links = links.join(links.groupBy("host").agg(F.count("*").alias("degree")), "host")
     edges = lambda kind, source, target: links.select(
-        F.lit(kind).alias("kind"), F.col(source).alias("source"), F.col(target).alias("target"), "degree"
+        F.lit(kind).alias("kind"), F.col(source).alias("source"), F.col(target).alias("target"), (F.lit(1.0) / F.col("degree")).alias("weight")
     )
     forward, backward = edges("trust", "host", "to"), edges("distrust", "to", "host")
     share = lambda verdict: F.avg(F.coalesce((F.col("fit.verdict") == verdict).cast("double"), F.lit(0.0)))

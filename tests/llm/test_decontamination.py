@@ -51,3 +51,12 @@ def test_overlap_equals_brute_force(spark):
     none = benchmark_overlap(made, "k", "t", bench.limit(0), "i", "t")
     assert none.where("n_hit = 0").count() == len(docs)
     assert benchmark_overlap(made.limit(0), "k", "t", bench, "i", "t").count() == 0
+
+
+def test_very_many_places_in_one_text(spark):
+    # More places than a task holds at once, and bytes that are not UTF-8.
+    text = "solo " * 250_000 + "one two three"
+    docs = spark.createDataFrame([(1, text), (2, "none")], "k long, t string").union(spark.sql("SELECT 3L, cast(X'736F6C6F20FF' AS string)"))
+    items = spark.createDataFrame([(7, "solo"), (8, "one two three")], "i long, t string")
+    got = {r.k: (r.n_words, r.n_hit, r["items"]) for r in benchmark_overlap(docs, "k", "t", items, "i", "t").collect()}
+    assert got == {1: (250_003, 250_003, [7, 8]), 2: (1, 0, []), 3: (2, 1, [7])}

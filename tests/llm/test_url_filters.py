@@ -1,3 +1,5 @@
+import numpy as np
+
 from recspark.llm.url_filters import judge_urls
 
 
@@ -45,3 +47,33 @@ def test_farm_of_many_hosts_is_blocked(spark):
     pages += [("http://behind.org/", link(["farm1.org"])), ("http://wide.org/", link(["bad1.net", "a.org", "b.org"]))]
     got = judge_urls(spark.createDataFrame(pages, "url string, html string"), "url", "url", "html").collect()
     assert [r.host for r in got if r.verdict == "allow"] == ["wide.org"]
+
+
+def test_hosts_do_not_talk_each_other_up(spark):
+    # Two made-up hosts, a tenth of whose pages are blocked, link to each other; so does a third to both.
+    link = lambda *hosts: " ".join(f'<a href="https://{h}/">x</a>' for h in hosts)
+    pages = [(f"http://{h}.net/{'es' if i == 0 else i}/", link(*to)) for h, to in (("a", ["b.net"]), ("b", ["a.net"])) for i in range(10)]
+    pages += [("http://c.org/", link("a.net", "b.net"))]
+    got = judge_urls(spark.createDataFrame(pages, "url string, html string"), "url", "url", "html").collect()
+    assert {r.url for r in got if r.verdict == "block"} == {"http://a.net/es/", "http://b.net/es/"}
+    assert all(abs(r.distrust - (0.085 if r.host == "c.org" else 0.1)) < 1e-3 for r in got)
+
+
+def test_scores_solve_the_equations(spark):
+    rng = np.random.default_rng(6)
+    n, own = 12, {"trust": np.zeros(12), "distrust": np.zeros(12)}
+    links = rng.random((n, n)) < 0.2
+    np.fill_diagonal(links, False)
+    pages = []
+    for i in range(n):
+        kind = ("com", "net", "org")[i % 3]
+        pages += [(i, f"http://h{i}.{kind}/es/", " ".join(f'<a href="//h{j}.{("com", "net", "org")[j % 3]}/">' for j in np.flatnonzero(links[i])))]
+        own["trust"][i], own["distrust"][i] = kind == "com", kind == "net"
+    got = {r.id: r for r in judge_urls(spark.createDataFrame(pages, "id int, url string, html string"), "id", "url", "html").collect()}
+    weight = links / np.maximum(links.sum(axis=1, keepdims=True), 1)
+    for kind, into in (("trust", weight.T), ("distrust", weight)):
+        total = into.sum(axis=1, keepdims=True)
+        mean = into / np.where(total > 0, total, 1)
+        kept = np.where(total[:, 0] > 0, 0.15, 1)
+        want = np.linalg.solve(np.eye(n) - 0.85 * mean, kept * own[kind])
+        assert np.allclose([got[i][kind] for i in range(n)], want, atol=1e-3)
