@@ -7,21 +7,22 @@ Each unit has one vector for each of the two places before a token, and one as t
 context add up to a prediction. It first picks a group of about equally frequent units, then a unit of that group. Each
 step is normalised over its choices, so the probabilities of all words add up to one at the cost of few of them.
 
-Training is noise-contrastive: the model learns to tell the corpus's tokens from drawn ones. It sees the corpus as counts
-of unit triples, which stay spread over the cluster. In each round every task learns from its share of them, and the
-vectors are averaged by how often each task used them.
+Training is noise-contrastive: the model learns to tell the corpus's tokens from drawn ones. Tasks read the texts themselves,
+so nothing but vectors is stored or sent. Every task learns from its share of the texts, and the vectors are
+averaged by how often each task used them. A task's share grows as the vectors do, so what is sent in all stays
+proportional to the corpus.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,26 +32,35 @@ from recspark.plans.stored import stored
 
 # Units that rare words share.
 ENDINGS = 47
-# Words with a unit of their own: at most this many times the square root of the tokens, each so frequent at least.
-GROWTH, LEAST_COUNT = 10, 5
-# Bits of a unit's number in a triple's.
-UNIT_BITS = 21
+# Words with a unit of their own: at most this many times the cube root of the tokens, each so frequent at least. Three
+# million words, or 600 MB of vectors, thus serve 25 trillion tokens.
+GROWTH, LEAST_COUNT = 100, 5
 # What each count is raised by.
 SMOOTHING = 0.1
-# Size of the vectors, and drawn groups for each batch and units for each token.
-WIDTH, NOISE_GROUPS, NOISE_UNITS = 16, 64, 5
-# Triples in a step of training, in the stretch they are mixed in, and seen in all rounds if the corpus is small.
-BATCH, STRETCH, SEEN = 4096, 1 << 20, 2 * 10**7
-LEAST_ROUNDS, MOST_ROUNDS, RATE = 2, 8, 0.1
-# Vectors averaged together, and tokens counted together before they are sent.
-BLOCK, COUNTED = 1024, 1 << 21
+# Size of the vectors, and drawn groups for each step and units for each token.
+WIDTH, NOISE_GROUPS, NOISE_UNITS = 16, 32, 4
+# Tokens in the first steps of training, in later ones, in the stretch they are mixed in, and of a task for each unit.
+FIRST_BATCH, BATCH, STRETCH, SHARE = 64, 2048, 1 << 20, 100
+# The first of so many parts of the texts gives the tasks that learn from the others a common start.
+PARTS, RATE = 8, 0.2
+# Tokens scored together, and at once, so that their scores stay in the processor's cache.
+SCORED, CACHED = 1 << 18, 512
+# Vectors averaged together.
+BLOCK = 1024
 # The end of a text counts as a token. No word is empty.
 END = b""
 
 
-def tokens(text: bytes | None) -> list[bytes]:
-    """Runs without ASCII white space, with A-Z lower-cased, then the end."""
-    return [*(text or b"").lower().split(), END]
+def tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The tokens of all texts in a row, and how many each text has.
+
+    They are runs without ASCII white space, with A-Z lower-cased, then the end. A null text counts as an empty one.
+    """
+    words = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts.cast(pa.string()), "")))
+    # An empty string is left after the last space: the end.
+    spaced = pc.if_else(pc.equal(words, ""), words, pc.binary_join_element_wise(words, "", " "))
+    parts = pc.ascii_split_whitespace(spaced)
+    return parts.flatten().cast(pa.binary()).dictionary_encode(), np.diff(parts.offsets.to_numpy()).astype(np.int64)
 
 
 def ending_class(word: bytes) -> int:
@@ -69,12 +79,12 @@ class Units:
         weight = np.sqrt(self.counts + 0.5)
         before = np.cumsum(weight) - weight
         part = (before / weight.sum() * np.ceil(np.sqrt(len(weight)))).astype(np.int64)
-        return np.unique(part, return_inverse=True)[1]
+        return np.unique(part, return_inverse=True)[1].astype(np.int16)
 
     @cached_property
     def starts(self) -> np.ndarray:
         """The first unit of each group, and the number of units."""
-        return np.searchsorted(self.group, np.arange(self.group[-1] + 2))
+        return np.searchsorted(self.group, np.arange(int(self.group[-1]) + 2))
 
     @cached_property
     def group_share(self) -> np.ndarray:
@@ -106,26 +116,27 @@ class Vocabulary:
     total: int  # training tokens
     distinct: int
 
-    def units_of(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def units_of(self, words: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The unit of each word, and whether it is the word's own."""
-        units = np.fromiter(map(self.index.get, words, repeat(-1)), np.int64, len(words))
+        distinct = words.dictionary.to_pylist()
+        units = np.fromiter(map(self.index.get, distinct, repeat(-1)), np.int64, len(distinct))
         own = units >= 0
-        units[~own] = self.endings[[ending_class(words[i]) for i in np.flatnonzero(~own)]] if not own.all() else 0
-        return units, own
+        units[~own] = self.endings[[ending_class(distinct[i]) for i in np.flatnonzero(~own)]] if not own.all() else 0
+        at = words.indices.to_numpy()
+        return units[at], own[at]
 
 
 def count_tokens(docs: DataFrame, text: str) -> DataFrame:
     """(token, n) over all texts; a null text counts as an empty one."""
 
-    def count(texts):
-        found = Counter(chain.from_iterable(map(tokens, texts)))
-        rows = pa.StructArray.from_arrays(
-            [pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], ["token", "n"]
-        )
+    def count(texts, piece):
+        found, _ = tokens(piece.column("__text"))
+        n = np.bincount(found.indices.to_numpy(), minlength=len(found.dictionary))
+        rows = pa.StructArray.from_arrays([found.dictionary, pa.array(n, pa.int64())], ["token", "n"])
         offsets = pa.array([0, *[len(rows)] * len(texts)], pa.int32())
         return {"found": pa.ListArray.from_arrays(offsets, rows)}
 
-    found = map_texts(docs, {}, F.col(text), count, "found array<struct<token: binary, n: bigint>>")
+    found = map_texts(docs, {}, F.col(text), count, "found array<struct<token: binary, n: bigint>>", labelled=True)
     return found.select(F.inline("found")).groupBy("token").agg(F.sum("n").alias("n"))
 
 
@@ -136,8 +147,7 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     n, types = spread["n"].to_numpy(np.int64), spread["types"].to_numpy(np.int64)
     ends = counts.where(F.length("token") == 0).agg(F.sum("n")).first()[0] or 0
     total = int((n * types).sum()) + ends
-    most = min(GROWTH * total**0.5, (1 << UNIT_BITS) - ENDINGS - 1)
-    fits = n[(np.cumsum(types) <= most) & (n >= LEAST_COUNT)]
+    fits = n[(np.cumsum(types) <= GROWTH * total ** (1 / 3)) & (n >= LEAST_COUNT)]
     least = int(fits[-1]) if len(fits) else total + 1
     frequent = words.where(F.col("n") >= least).select("token", "n").toArrow()
     ending = (F.crc32(F.substring("token", -2, 2)) % ENDINGS).alias("ending")
@@ -162,36 +172,6 @@ def _before(units: np.ndarray, first: np.ndarray, end: int) -> tuple[np.ndarray,
     return far, near
 
 
-def _flat(texts: list[bytes | None]) -> tuple[list[bytes], np.ndarray]:
-    each = [tokens(t) for t in texts]
-    lengths = np.fromiter(map(len, each), np.int64, len(each))
-    return list(chain.from_iterable(each)), lengths
-
-
-def count_triples(docs: DataFrame, text: str, words) -> DataFrame:
-    """(triple, n): how often each unit follows two others in all texts."""
-
-    def counted(held):
-        triples, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(triples), pa.array(n)], ["triple", "n"])
-
-    def run(batches):
-        held = []
-        for piece in slices(batches, "text"):
-            flat, lengths = _flat(piece.column("text").to_pylist())
-            units, _ = words.value.units_of(flat)
-            far, near = _before(units, np.cumsum(lengths) - lengths, words.value.index[END])
-            held.append((far << 2 * UNIT_BITS) | (near << UNIT_BITS) | units)
-            if sum(map(len, held)) >= COUNTED:
-                yield counted(held)
-                held = []
-        if held:
-            yield counted(held)
-
-    found = docs.select(F.col(text).cast("binary").alias("text")).mapInArrow(run, "triple long, n long")
-    return found.groupBy("triple").agg(F.sum("n").alias("n"))
-
-
 class Learner:
     """Noise-contrastive steps on a copy of the vectors. ``used`` counts how often each one took part."""
 
@@ -200,55 +180,66 @@ class Learner:
         self.squares = np.full(len(vectors), 1e-6, np.float32)
         self.used = np.zeros(len(vectors), np.float32)
         self.group_ends = np.cumsum(units.group_share)[:-1]
-
-    def learn(self, triples: np.ndarray, n: np.ndarray) -> None:
-        """One pass in random order. Frequent triples are spread over several steps."""
-        copies = -(-n // 16)
-        rows = self.rng.permutation(np.repeat(np.arange(len(n)), copies))
-        weight = (n / copies).astype(np.float32)
-        for start in range(0, len(rows), BATCH):
-            part = rows[start : start + BATCH]
-            self._step(triples[part], weight[part])
-
-    def _step(self, triples: np.ndarray, weight: np.ndarray) -> None:
-        units, vectors, n = self.units, self.vectors, len(self.units.counts)
-        mask = (1 << UNIT_BITS) - 1
-        far, near, unit = triples >> 2 * UNIT_BITS, n + (triples >> UNIT_BITS & mask), triples & mask
-        context = vectors[far] + vectors[near]
+        self.seen = 0
+
+    def learn(self, far: np.ndarray, near: np.ndarray, unit: np.ndarray) -> None:
+        """One pass over tokens and the two before each, in random order."""
+        rows, start = self.rng.permutation(len(unit)), 0
+        while start < len(rows):
+            # Steps start small, so that few tokens are enough to learn from.
+            part = rows[start : start + min(max(self.seen // 8, FIRST_BATCH), BATCH)]
+            start, self.seen = start + len(part), self.seen + len(part)
+            part = part[np.argsort(self.units.group[unit[part]], kind="stable")]
+            self._step(far[part], near[part], unit[part])
+
+    def _step(self, far: np.ndarray, near: np.ndarray, unit: np.ndarray) -> None:
+        """Learn from tokens that are sorted by group, and in random order within each.
+
+        Vectors stand in columns here, which numpy adds and multiplies faster.
+        """
+        n, group = len(self.units.counts), self.units.group[unit].astype(np.int64)
+        rows = [far, n + near, 2 * n + unit]
+        farther, nearer, word, own = np.split(self._columns(np.concatenate([*rows, 3 * n + group])), 4, axis=1)
+        context = farther + nearer
         true = lambda score: 1 / (1 + np.exp(-score))  # that a token is the corpus's, not noise
         # Groups are drawn by their share, which cancels out of the scores.
-        group = units.group[unit]
         drawn = np.searchsorted(self.group_ends, self.rng.random(NOISE_GROUPS))
-        own, others = vectors[3 * n + group], vectors[3 * n + drawn]
-        up = weight * (1 - true((context * own).sum(1) - np.float32(np.log(NOISE_GROUPS))))
-        down = -weight[:, None] * true(context @ others.T - np.float32(np.log(NOISE_GROUPS)))
-        back = up[:, None] * own + down @ others
-        # Units are drawn evenly from the token's group.
-        size = (units.starts[group + 1] - units.starts[group])[:, None]
-        noise = units.starts[group][:, None] + (self.rng.random((len(unit), NOISE_UNITS)) * size).astype(np.int64)
-        choices = np.concatenate([unit[:, None], noise], axis=1)
-        chosen = vectors[2 * n + choices]
-        score = np.einsum("id,ikd->ik", context, chosen) + units.log_share[choices]
-        slope = -true(score + np.log(size / NOISE_UNITS).astype(np.float32))
-        slope[:, 0] += 1
-        slope *= weight[:, None]
-        back += np.einsum("ik,ikd->id", slope, chosen)
+        others, log_noise = self._columns(3 * n + drawn), np.float32(np.log(NOISE_GROUPS))
+        up = 1 - true(np.einsum("di,di->i", context, own) - log_noise)
+        down = true(others.T @ context - log_noise)
+        back = up * own - others @ down
+        # The next tokens of the same group serve as noise: they too are drawn by their share.
+        forth, against = np.zeros_like(word), np.zeros(len(unit), np.float32)
+        for step in range(1, min(NOISE_UNITS, len(unit) - 1) + 1):
+            same = group[:-step] == group[step:]
+            slope = same * true(np.einsum("di,di->i", context[:, :-step], word[:, step:]))
+            back[:, :-step] -= slope * word[:, step:]
+            forth[:, step:] -= slope * context[:, :-step]
+            against[:-step] += same
+        fit = against * (1 - true(np.einsum("di,di->i", context, word)))
+        back += fit * word
+        forth += fit * context
+        first = np.flatnonzero(np.diff(group, prepend=-1))
         self._move(
-            np.concatenate([far, near, 3 * n + group, 3 * n + drawn, (2 * n + choices).ravel()]),
-            np.concatenate(
-                [back, back, up[:, None] * context, down.T @ context, (slope[:, :, None] * context[:, None]).reshape(-1, WIDTH)]
-            ),
+            np.concatenate([*rows, 3 * n + group[first], 3 * n + drawn]),
+            np.concatenate([back, back, forth, np.add.reduceat(up * context, first, axis=1), -context @ down.T], axis=1),
         )
 
+    def _columns(self, rows: np.ndarray) -> np.ndarray:
+        return np.ascontiguousarray(self.vectors.take(rows, axis=0).T)
+
     def _move(self, rows: np.ndarray, slopes: np.ndarray) -> None:
         """Add up the slopes of each vector and move it, by less the more it has moved."""
         order = np.argsort(rows)
         rows = rows[order]
-        first = np.flatnonzero(np.diff(rows, prepend=-1))
-        slope, at = np.add.reduceat(slopes[order], first), rows[first]
-        self.used[at] += np.diff(first, append=len(rows))
-        self.squares[at] += (slope * slope).mean(axis=1)
-        self.vectors[at] += RATE * slope / np.sqrt(self.squares[at])[:, None]
+        last = np.flatnonzero(np.diff(rows, append=-1))
+        sums = np.cumsum(slopes.take(order, axis=1), axis=1, dtype=np.float64).take(last, axis=1)
+        slope, at = sums.astype(np.float32), rows[last]
+        slope[:, 1:] = sums[:, 1:] - sums[:, :-1]
+        self.used[at] += np.diff(last, prepend=-1)
+        squares = self.squares[at] + np.einsum("di,di->i", slope, slope) / WIDTH
+        self.squares[at] = squares
+        self.vectors[at] = self.vectors.take(at, axis=0) + (slope * (RATE / np.sqrt(squares))).T
 
 
 def _averaged(learned: DataFrame) -> DataFrame:
@@ -267,25 +258,26 @@ def _averaged(learned: DataFrame) -> DataFrame:
     return learned.groupBy("block").applyInArrow(average, "block long, places binary, vectors binary")
 
 
-def train(triples: DataFrame, units: Units) -> np.ndarray:
-    """The vectors after all rounds; ``triples`` is a stored table."""
-    context = triples.sparkSession.sparkContext
+def train(docs: DataFrame, text: str, words) -> np.ndarray:
+    """The vectors after both rounds, in which each text is read once; ``words`` is the broadcast vocabulary."""
+    context, units, end = docs.sparkSession.sparkContext, words.value.units, words.value.index[END]
     vectors = units.first_vectors()
-    number = triples.count()
-    rounds = min(max(SEEN // max(number, 1), LEAST_ROUNDS), MOST_ROUNDS) if number else 0
-    # Every task sends all vectors it used, so each gets a full stretch of triples.
-    shares = triples.coalesce(max(number // STRETCH, 1))
-    for turn in range(rounds):
-        shared = context.broadcast((units, vectors))
+    texts = docs.select(F.make_valid_utf8(text).cast("binary").alias("text"))
+    part = F.coalesce(F.crc32("text"), F.lit(0)) % PARTS
+    tasks = words.value.total / (SHARE * len(units.counts))
+    first, others = texts.where(part == 0).coalesce(int(tasks / PARTS) + 1), texts.where(part != 0).coalesce(int(tasks) + 1)
+    for turn, share in enumerate([first, others]):
+        shared = context.broadcast(vectors)
 
         def run(batches, shared=shared, turn=turn):
-            learner, held = Learner(*shared.value, seed=(turn, TaskContext.get().partitionId())), []
-            for batch in chain(batches, [None]):
-                if batch is not None:
-                    held.append(batch)
-                if held and (batch is None or sum(b.num_rows for b in held) >= STRETCH):
-                    table = pa.Table.from_batches(held)
-                    learner.learn(table["triple"].to_numpy(), table["n"].to_numpy())
+            learner, held = Learner(words.value.units, shared.value, seed=(turn, TaskContext.get().partitionId())), []
+            for piece in chain(slices(batches, "text"), [None]):
+                if piece is not None:
+                    flat, lengths = tokens(piece.column("text"))
+                    unit, _ = words.value.units_of(flat)
+                    held.append((*_before(unit, np.cumsum(lengths) - lengths, end), unit))
+                if held and (piece is None or sum(len(h[2]) for h in held) >= STRETCH):
+                    learner.learn(*map(np.concatenate, zip(*held)))
                     held = []
             at = np.flatnonzero(learner.used)
             for part in np.split(at, np.flatnonzero(np.diff(at // BLOCK)) + 1) if len(at) else []:
@@ -295,7 +287,7 @@ def train(triples: DataFrame, units: Units) -> np.ndarray:
                     ["block", "places", "used", "vectors"],
                 )
 
-        learned = shares.mapInArrow(run, "block long, places binary, used binary, vectors binary")
+        learned = share.mapInArrow(run, "block long, places binary, used binary, vectors binary")
         for r in _averaged(learned).toArrow().to_pylist():
             at = r["block"] * BLOCK + np.frombuffer(r["places"], np.int64)
             vectors[at] = np.frombuffer(r["vectors"], np.float32).reshape(-1, WIDTH)
@@ -303,33 +295,42 @@ def train(triples: DataFrame, units: Units) -> np.ndarray:
     return vectors
 
 
-def _log_sums(scores: np.ndarray) -> np.ndarray:
-    most = scores.max(axis=1)
-    return most + np.log(np.exp(scores - most[:, None]).sum(axis=1))
+def _log_parts(context: np.ndarray, choices: np.ndarray, base: np.ndarray, taken: np.ndarray) -> np.ndarray:
+    """Log-probability of the choice taken in each context, among all choices."""
+    out, ones = np.empty(len(context), np.float32), np.ones(len(choices), np.float32)
+    choices = np.ascontiguousarray(choices.T)
+    for start in range(0, len(context), CACHED):
+        part = slice(start, start + CACHED)
+        scores = context[part] @ choices
+        scores += base
+        scores -= scores.max(axis=1, keepdims=True)
+        out[part] = scores[np.arange(len(scores)), taken[part]]
+        out[part] -= np.log(np.exp(scores, out=scores) @ ones)
+    return out
 
 
 def log_shares(units: Units, vectors: np.ndarray, far: np.ndarray, near: np.ndarray, unit: np.ndarray) -> np.ndarray:
     """Log10-probability of each unit after the two before it."""
     n, out = len(units.counts), np.empty(len(unit))
-    groups, base = vectors[3 * n :], np.log(units.group_share).astype(np.float32)
-    group = units.group[unit]
-    for start in range(0, len(unit), BATCH):
-        part = slice(start, start + BATCH)
-        scores = (vectors[far[part]] + vectors[n + near[part]]) @ groups.T + base
-        out[part] = scores[np.arange(len(scores)), group[part]] - _log_sums(scores)
-    order = np.argsort(group, kind="stable")
-    for here in np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if len(order) else []:
-        first, end = units.starts[group[here[0]] :][:2]
-        for start in range(0, len(here), BATCH):
-            part = here[start : start + BATCH]
-            context = vectors[far[part]] + vectors[n + near[part]]
-            scores = context @ vectors[2 * n + first : 2 * n + end].T + units.log_share[first:end]
-            out[part] += scores[np.arange(len(part)), unit[part] - first] - _log_sums(scores)
+    group_base = np.log(units.group_share).astype(np.float32)
+    for start in range(0, len(unit), SCORED):
+        part = slice(start, start + SCORED)
+        order = start + np.argsort(units.group[unit[part]], kind="stable")
+        context, chosen = vectors[far[order]] + vectors[n + near[order]], unit[order]
+        group = units.group[chosen]
+        found = _log_parts(context, vectors[3 * n :], group_base, group)
+        cuts = np.flatnonzero(np.diff(group, prepend=-1, append=-1))
+        for i, j in zip(cuts[:-1], cuts[1:]):
+            first, end = units.starts[group[i] :][:2]
+            if end - first > 1:
+                choices = vectors[2 * n + first : 2 * n + end]
+                found[i:j] += _log_parts(context[i:j], choices, units.log_share[first:end], chosen[i:j] - first)
+        out[order] = found
     return out / np.log(10)
 
 
-def _score(texts: list[bytes | None], words: Vocabulary, vectors: np.ndarray) -> dict[str, object]:
-    flat, lengths = _flat(texts)
+def _score(texts: pa.Array, words: Vocabulary, vectors: np.ndarray) -> dict[str, object]:
+    flat, lengths = tokens(texts)
     first = np.cumsum(lengths) - lengths
     units, own = words.units_of(flat)
     counts = np.where(own, words.units.counts[units], 0)
@@ -343,7 +344,7 @@ def _score(texts: list[bytes | None], words: Vocabulary, vectors: np.ndarray) ->
         "n_known": np.add.reduceat((counts > 0).astype(np.int64), first),
         "counted": np.add.reduceat(np.where(own, np.log10(counts + SMOOTHING), 0.0), first),
         "modelled": np.add.reduceat(modelled - shared[units], first),
-        "rest": pa.ListArray.from_arrays(offsets, pa.array([flat[i] for i in rest], pa.binary())),
+        "rest": pa.ListArray.from_arrays(offsets, flat.take(pa.array(rest)).dictionary_decode()),
     }
 
 
@@ -358,15 +359,15 @@ def score_texts(docs: DataFrame, key: str, text: str, training: DataFrame) -> Da
     counts = stored(count_tokens(training, text), "token-counts")
     vocabulary_ = vocabulary(counts)
     words = context.broadcast(vocabulary_)
-    triples = stored(count_triples(training, text, words), "unit-triples")
-    model = context.broadcast(train(triples, vocabulary_.units))
+    model = context.broadcast(train(training, text, words))
     scored = stored(
         map_texts(
             docs,
             {"row_id": F.monotonically_increasing_id(), "doc": F.col(key)},
             F.col(text),
-            lambda texts: _score(texts, words.value, model.value),
+            lambda texts, piece: _score(piece.column("__text"), words.value, model.value),
             "n_tokens bigint, n_known bigint, counted double, modelled double, rest array<binary>",
+            labelled=True,
         ),
         "scored-texts",
     )

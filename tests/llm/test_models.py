@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from recspark.llm import language_model, languages, toxicity
@@ -44,14 +45,25 @@ def test_toxicity_of_held_out_documents(spark):
     assert seen[0, 1] < 0.01 * (seen[0, 0] + seen[0, 1])
 
 
+def plain_tokens(text):
+    return [*(text or "").encode().lower().split(), b""]
+
+
+def test_tokens_of_odd_texts():
+    texts = [None, "", " ", "a", " A\tb\n\x0b\x0c\r c ", "\x1cÉ\x85 É\u00a0x\u2003y", "\0 \0", "a  " * 5000]
+    found, lengths = language_model.tokens(pa.array([t and t.encode() for t in texts], pa.binary())[0:])
+    assert found.to_pylist() == [x for t in texts for x in plain_tokens(t)]
+    assert lengths.tolist() == [len(plain_tokens(t)) for t in texts]
+
+
 def test_scores_of_texts(spark):
     texts = ["a b a\tÉ", None, "", "A b c", "new words only", "a b a b a b", "a b a b a b"]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "id long, t string, score int")
     training = docs.where("id != 4")
-    counts = Counter(x for i, t in enumerate(texts) if i != 4 for x in language_model.tokens((t or "").encode()))
+    counts = Counter(x for i, t in enumerate(texts) if i != 4 for x in plain_tokens(t))
     total, types = sum(counts.values()), len(counts)
     for row in language_model.score_texts(docs, "id", "t", training).collect():
-        words = language_model.tokens((texts[row["id"]] or "").encode())
+        words = plain_tokens(texts[row["id"]])
         base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (types + 1))) for w in words)
         assert math.isclose(row.base_score, base) and row.n_tokens == len(words) and row.train_tokens == total
         assert row.n_known == sum(w in counts for w in words) and row.score < 0
@@ -61,9 +73,9 @@ def test_scores_of_texts(spark):
 def test_probabilities_add_up_to_one():
     units = language_model.Units(np.sort(np.random.default_rng(1).zipf(1.3, 400).clip(0, 10**6))[::-1])
     learner = language_model.Learner(units, units.first_vectors())
-    bits = language_model.UNIT_BITS
     for _ in range(50):
-        learner.learn(np.array([(5 << 2 * bits) | (6 << bits) | 7]), np.array([1000]))
+        others = np.random.default_rng(2).integers(0, 400, 1000)
+        learner.learn(*[np.concatenate([np.full(1000, unit), others]) for unit in (5, 6, 7)])
     every, same = np.arange(400), np.ones(400, np.int64)
     for far, near in ((5, 6), (0, 399)):
         shares = language_model.log_shares(units, learner.vectors, far * same, near * same, every)
