@@ -38,13 +38,13 @@ GROWTH, LEAST_COUNT = 100, 5
 # What each count is raised by.
 SMOOTHING = 0.1
 # Size of the vectors, and drawn groups for each step and units for each token.
-WIDTH, NOISE_GROUPS, NOISE_UNITS = 16, 32, 4
+WIDTH, NOISE_GROUPS, NOISE_UNITS = 16, 16, 2
 # Tokens in the first steps of training, in later ones, in the stretch they are mixed in, and of a task for each unit.
 FIRST_BATCH, BATCH, STRETCH, SHARE = 64, 2048, 1 << 20, 100
 # The first of so many parts of the texts gives the tasks that learn from the others a common start.
 PARTS, RATE = 8, 0.2
 # Tokens scored together, and at once, so that their scores stay in the processor's cache.
-SCORED, CACHED = 1 << 18, 512
+SCORED, CACHED = 1 << 18, 256
 # Vectors averaged together.
 BLOCK = 1024
 # The end of a text counts as a token. No word is empty.
@@ -78,7 +78,7 @@ class Units:
         """The group of each unit. Groups are smaller where units are frequent."""
         weight = np.sqrt(self.counts + 0.5)
         before = np.cumsum(weight) - weight
-        part = (before / weight.sum() * np.ceil(np.sqrt(len(weight)))).astype(np.int64)
+        part = (before / weight.sum() * np.ceil(0.6 * np.sqrt(len(weight)))).astype(np.int64)
         return np.unique(part, return_inverse=True)[1].astype(np.int16)
 
     @cached_property
@@ -233,9 +233,8 @@ class Learner:
         order = np.argsort(rows)
         rows = rows[order]
         last = np.flatnonzero(np.diff(rows, append=-1))
-        sums = np.cumsum(slopes.take(order, axis=1), axis=1, dtype=np.float64).take(last, axis=1)
-        slope, at = sums.astype(np.float32), rows[last]
-        slope[:, 1:] = sums[:, 1:] - sums[:, :-1]
+        slope, at = np.cumsum(slopes.take(order, axis=1), axis=1).take(last, axis=1), rows[last]
+        slope[:, 1:] -= slope[:, :-1].copy()
         self.used[at] += np.diff(last, prepend=-1)
         squares = self.squares[at] + np.einsum("di,di->i", slope, slope) / WIDTH
         self.squares[at] = squares
