@@ -14,6 +14,7 @@ from recspark.session import scratch_path
 from recspark.sources import csv_lines, jsonl
 from recspark.sources.parquet import read_typed, write_overwrite
 from recspark.sources.schemas import INTERACTIONS, INTERACTIONS_TEXT
+from recspark.sources.versions import newest_version, write_version
 
 HEAD_N = 100
 
@@ -57,6 +58,33 @@ def csv_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad.select("line_id", "line", "reason")
 
 
+def merge_csv(lines: DataFrame, table: str, quarantine: str) -> DataFrame:
+    """Bring the versioned table at ``table`` up to date with a newer CSV export, and return it as read back.
+
+    For each user and book of the export, its last row (by ``line_id``) replaces all stored rows of the pair, nulls
+    included, or is added where there are none. All other stored rows stay as they are, repeats and null ids included.
+    Export rows without a user or book change nothing; their lines go to ``quarantine``, replacing what it held. Until the new
+    version is written, readers get the one before. Merging an export again changes no rows.
+    """
+    spark, pair = lines.sparkSession, ["user_id", "book_id"]
+    rows = csv_lines.parse_lines(lines, keep=("line_id", "line"))
+    named = F.col("user_id").isNotNull() & F.col("book_id").isNotNull()
+    write_overwrite(rows.where(~named).select("line_id", "line"), quarantine)
+    values = [c for c in INTERACTION_COLUMNS if c not in pair]
+    last = rows.where(named).groupBy(*pair).agg(F.max_by(F.struct(*values), "line_id").alias("last"))
+    newer = last.select(*pair, "last.*").select(*INTERACTION_COLUMNS)
+    stored = read_typed(spark, newest_version(spark, table))
+    merged = stored.join(newer.select(*pair), pair, "left_anti").select(*INTERACTION_COLUMNS).unionAll(newer)
+    return read_typed(spark, write_version(merged, table))
+
+
+def merge_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the interaction log, brought up to date with the CSV export."""
+    table = scratch_path(spark, "merged-log")
+    write_version(read_typed(spark, tables.path(data_dir, "shelf_log")), table)
+    return merge_csv(tables.shelf_csv(spark, data_dir), table, scratch_path(spark, "unmatched-lines"))
+
+
 def _field_sql(i: int) -> str:
     raw = f"trim(coalesce(string_split(line, ',')[{i}], ''), ' ')"
     clean = f"(CASE WHEN length({raw}) >= 2 AND starts_with({raw}, '\"') AND ends_with({raw}, '\"') THEN substr({raw}, 2, length({raw}) - 2) ELSE {raw} END)"
@@ -79,6 +107,20 @@ SELECT {', '.join(f'{_int_sql(i + 1)} AS {c}' for i, c in enumerate(INTERACTION_
 FROM ({_DATA_LINES_SQL})
 """
 
+MERGE_EXPORT_SQL = f"""
+WITH export AS (
+  SELECT line_id, {", ".join(f"{_int_sql(i)} AS {c}" for i, c in enumerate(INTERACTION_COLUMNS, 1))} FROM ({_DATA_LINES_SQL})
+), newer AS (
+  SELECT * FROM export WHERE user_id IS NOT NULL AND book_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY user_id, book_id ORDER BY line_id DESC) = 1
+)
+SELECT user_id, book_id, is_read, rating, is_reviewed FROM newer
+UNION ALL
+SELECT user_id, book_id, is_read, rating, is_reviewed FROM shelf_log s
+WHERE NOT EXISTS (FROM newer n WHERE n.user_id = s.user_id AND n.book_id = s.book_id)
+"""
+
+
 CSV_BAD_LINES_SQL = f"""
 SELECT line_id, line,
        CASE WHEN len(string_split(line, ',')) <> 5 THEN 'field_count' ELSE 'bad_value' END AS reason

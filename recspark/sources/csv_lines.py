@@ -49,11 +49,11 @@ def _fields(line: Column) -> Column:
     return F.split(line, ",", -1)
 
 
-def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Typed five-int interaction rows from a DataFrame of CSV lines, one row per data line."""
+def parse_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed five-int interaction rows from a DataFrame of CSV lines, one row per data line, after the columns to ``keep``."""
     fields = _fields(F.col(line_col))
     typed = [int_field(F.get(fields, i)).alias(name) for i, name in enumerate(INTERACTION_COLUMNS)]
-    return lines.where(~is_skipped(F.col(line_col))).select(*typed)
+    return lines.where(~is_skipped(F.col(line_col))).select(*keep, *typed)
 
 
 def _is_bad_value(field: Column) -> Column:

@@ -59,6 +59,7 @@ CASES = [
     (encoding, "indexed_interactions"),
     (ingest, "csv_to_parquet"),
     (ingest, "csv_bad_lines"),
+    (ingest, "merge_export"),
     (ingest, "jsonl_scan"),
     (ingest, "jsonl_head"),
     (ingest, "jsonl_bad_lines"),
