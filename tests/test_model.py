@@ -178,3 +178,11 @@ def test_block_count_comes_from_the_session(spark, planted, monkeypatch):
     finally:
         spark.conf.unset(model.BLOCKS_SETTING)
     assert seen == [(3, 3), (4, 4)]
+
+
+def test_blocks_grow_with_the_rows(spark, planted, monkeypatch):
+    monkeypatch.setattr(model, "ROWS_PER_BLOCK", 100)
+    assert planted.count() == 1500
+    assert model.IdEncoder.build(planted).blocks() == 15
+    assert model.IdEncoder.build(planted.limit(150)).blocks() == model.DEFAULT_BLOCKS
+    assert len(model.fit(planted).factors().collect()) == 100
