@@ -8,6 +8,8 @@ Each purpose uses its own salt so that, for example, a user sample is independen
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,8 +31,19 @@ def key_text(col: Column | str) -> Column:
     return F.coalesce(c.cast("string"), F.lit(""))
 
 
+def _digest(salt: str, keys: tuple[Column | str, ...], seed: int) -> Column:
+    parts = [F.lit(str(seed)), F.lit(salt)] + [key_text(k) for k in keys]
+    return F.substring(F.md5(F.concat_ws(":", *parts)), 1, 8)
+
+
 def seeded_uniform(salt: str, *keys: Column | str, seed: int = DEFAULT_SEED) -> Column:
     """u(salt, keys): a value in [0, 1) from the MD5 of 'seed:salt:key1:key2...'."""
-    parts = [F.lit(str(seed)), F.lit(salt)] + [key_text(k) for k in keys]
-    digest = F.md5(F.concat_ws(":", *parts))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / F.lit(_TWO_POW_32)
+    return F.conv(_digest(salt, keys, seed), 16, 10).cast("bigint") / F.lit(_TWO_POW_32)
+
+
+def seeded_below(share: float, salt: str, *keys: Column | str, seed: int = DEFAULT_SEED) -> Column:
+    """Whether u(salt, keys) < ``share``, told from the hex digits, which sort like the numbers they write."""
+    limit = math.ceil(share * _TWO_POW_32)
+    if not 0 < limit < _TWO_POW_32:
+        return F.lit(limit > 0)
+    return _digest(salt, keys, seed) < F.lit(f"{limit:08x}")

@@ -25,10 +25,12 @@ from recspark.functions.hashing import (
     SALT_HOLDOUT,
     SALT_SHUFFLE,
     SALT_SPLIT,
+    seeded_below,
     seeded_uniform,
 )
 from recspark.operators.encoding import key_counts
 from recspark.plans.ordering import positions_within
+from recspark.plans.rows import computed_once
 from recspark.plans.skew import hot_keys, salted_join
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
@@ -55,11 +57,11 @@ def user_split(user: str = "user_id", seed: int = DEFAULT_SEED, train: float = 0
 
 def held_out(user: str = "user_id", item: str = "book_id", seed: int = DEFAULT_SEED, share: float = 0.5) -> Column:
     """True for rows held out from a user: u('holdout', user, item) < share (null item as empty text)."""
-    return seeded_uniform(SALT_HOLDOUT, user, item, seed=seed) < F.lit(share)
+    return seeded_below(share, SALT_HOLDOUT, user, item, seed=seed)
 
 
-# Each seeded hash is added as its own column first and the labels are derived from those columns, so
-# every MD5 is computed once per row (Spark does not inline a costly expression used more than once).
+# The user's hash and the label are columns of their own that are computed once for each row, whatever is filtered by them
+# later. The hash that holds rows out is named once in a label, and only computed where the user's hash leaves it open.
 _G, _H, _GROUP = "_g", "_h", "_group"
 
 
@@ -98,14 +100,10 @@ def train_val_test(
     Expected row shares are 80/10/10: held-out halves of validation and test users, the rest train.
     """
     _check_weights(train, validation)
-    hashed = (
-        df.where(F.col(user).isNotNull())
-        .withColumn(_G, seeded_uniform(SALT_SPLIT, user, seed=seed))
-        .withColumn(_H, held_out(user, item, seed))
-    )
+    hashed = computed_once(df.where(F.col(user).isNotNull()), _G, seeded_uniform(SALT_SPLIT, user, seed=seed))
     label = _label(F.col(_G), train, validation)
-    split = F.when((label != TRAIN) & F.col(_H), label).otherwise(F.lit(TRAIN))
-    return hashed.withColumn("split", split).drop(_G, _H)
+    split = F.when((label != TRAIN) & held_out(user, item, seed), label).otherwise(F.lit(TRAIN))
+    return computed_once(hashed, "split", split).drop(_G)
 
 
 def _fold_hashes(df: DataFrame, user: str, item: str, k: int, seed: int) -> DataFrame:
@@ -143,14 +141,9 @@ def with_fold_validation_group(
 
     Lets fold-wise statistics be computed from one pass: a row is train in fold i unless this equals i.
     """
-    hashed = _fold_hashes(df, user, item, k, seed)
-    h = F.col(_H)
-    vg = (
-        F.when(F.col(_G) >= F.lit(1.0 - test), F.when(h, F.lit(None).cast("int")).otherwise(F.lit(-1)))
-        .when(h, F.col(_GROUP))
-        .otherwise(F.lit(-1))
-    )
-    return hashed.withColumn(name, vg).drop(_G, _H, _GROUP)
+    group = F.floor(F.lit(float(k)) * seeded_uniform(SALT_FOLD, user, seed=seed)).cast("int")
+    validates = F.when(seeded_uniform(SALT_SPLIT, user, seed=seed) < F.lit(1.0 - test), group)
+    return computed_once(df, name, F.when(held_out(user, item, seed), validates).otherwise(F.lit(-1)))
 
 
 def refit_split(labelled: DataFrame) -> DataFrame:

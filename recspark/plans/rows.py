@@ -1,10 +1,10 @@
-"""Combining single-row results without a join."""
+"""Combining single-row results without a join, and keeping what was computed for later steps."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recspark.plans.stored import stored
@@ -30,3 +30,12 @@ def materialize(df: DataFrame) -> DataFrame:
     its plan, and the copy survives the loss of an executor.
     """
     return stored(df, "rows")
+
+
+def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``df`` with the column ``name``, whose costly ``value`` is computed once for each row.
+
+    A filter on a plain column is moved below it and repeats its expression, once for each mention. It stays above a
+    generated column.
+    """
+    return df.select(*[c for c in df.columns if c != name], F.explode(F.array(value)).alias(name))
