@@ -13,29 +13,33 @@ from pyspark.sql import functions as F
 from recspark.columns import DEFAULT, Columns
 from recspark.plans.skew import DEFAULT_ROWS_PER_BUCKET, hot_keys, salted_join
 
+# Rows that one task groups by book and user.
+ROWS_PER_TASK = 1_000_000
+
 
 def book_popularity(df: DataFrame, cols: Columns = DEFAULT) -> DataFrame:
     """Per non-null book: rows, distinct users, rated rows (rating > 0) and the mean of those ratings.
 
-    The distinct-user count de-duplicates (book, user) pairs first, a key without heavy values, so a
-    popular book's readers are counted by many tasks.
+    Rows are first summed up for each pair of book and user, a key without heavy values, so a popular book's readers are
+    counted by many tasks. Nearly every row is a pair of its own, so they are dealt out before any task groups them, and to
+    more tasks the more rows there are. No task then holds more pairs in memory as the table grows.
     """
-    books = df.where(F.col(cols.item).isNotNull())
-    rows = books.groupBy(cols.item).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(F.col(cols.rating) > 0, True)).alias("n_rated"),
-        F.avg(F.when(F.col(cols.rating) > 0, F.col(cols.rating))).alias("mean_rating"),
-    )
-    readers = (
-        books.where(F.col(cols.user).isNotNull())
-        .select(cols.item, cols.user)
-        .distinct()
-        .groupBy(cols.item)
-        .agg(F.count(F.lit(1)).alias("n_users"))
+    rating = F.col(cols.rating)
+    books = df.where(F.col(cols.item).isNotNull()).select(cols.item, cols.user, rating)
+    tasks = -(-df.count() // ROWS_PER_TASK) or 1
+    pairs = books.repartition(tasks, cols.item, cols.user).groupBy(cols.item, cols.user).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count(F.when(rating > 0, True)).alias("_rated"),
+        F.sum(F.when(rating > 0, rating)).alias("_sum"),
     )
-    return rows.join(readers, cols.item, "left").select(
-        cols.item, "n_rows", F.coalesce("n_users", F.lit(0)).alias("n_users"), "n_rated", "mean_rating"
+    sums = pairs.groupBy(cols.item).agg(
+        F.sum("_rows").alias("n_rows"),
+        F.count(cols.user).alias("n_users"),
+        F.sum("_rated").alias("n_rated"),
+        F.sum("_sum").cast("double").alias("_sum"),
     )
+    mean = F.when(F.col("n_rated") > 0, F.col("_sum") / F.col("n_rated")).alias("mean_rating")
+    return sums.select(cols.item, "n_rows", "n_users", "n_rated", mean)
 
 
 def cold_start_report(

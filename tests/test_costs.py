@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recspark.functions.hashing import seeded_below, seeded_uniform
-from recspark.operators import splits
+from recspark.operators import catalog, splits
 
 
 def plan(df) -> str:
@@ -30,3 +30,11 @@ def test_filters_on_a_split_do_not_repeat_its_hashes(rows):
 def test_hex_digits_tell_the_same_as_the_number(rows, share):
     same = seeded_below(share, "holdout", "user_id", "book_id") == (seeded_uniform("holdout", "user_id", "book_id") < share)
     assert rows.where(same).count() == rows.count()
+
+
+def test_more_rows_are_grouped_by_more_tasks(rows, monkeypatch):
+    whole = sorted(catalog.book_popularity(rows).collect())
+    monkeypatch.setattr(catalog, "ROWS_PER_TASK", 100)
+    dealt = catalog.book_popularity(rows)
+    assert "RepartitionByExpression [book_id" in plan(dealt) and ", 20" in plan(dealt)
+    assert sorted(dealt.collect()) == whole
