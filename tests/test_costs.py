@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recspark.functions.hashing import seeded_below, seeded_uniform
-from recspark.operators import catalog, splits
+from recspark.operators import catalog, model, splits
 
 
 def plan(df) -> str:
@@ -32,6 +32,19 @@ def test_hex_digits_tell_the_same_as_the_number(rows, share):
     assert rows.where(same).count() == rows.count()
 
 
+def test_a_fit_computes_its_training_rows_once(spark, rows):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    train = rows.dropna()
+    model.fit(train.mapInArrow(counted, train.schema), model.ALSConfig(rank=2, max_iter=1))
+    assert seen.value == train.count()
+
+
 def test_more_rows_are_grouped_by_more_tasks(rows, monkeypatch):
     whole = sorted(catalog.book_popularity(rows).collect())
     monkeypatch.setattr(catalog, "ROWS_PER_TASK", 100)
