@@ -18,6 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +27,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from recspark.llm.texts import map_texts, read_table
 
 MARK = "▁"
-# Answers about pairs of pieces that a task remembers.
-KNOWN_PAIRS = 1 << 18
+# Answers about pairs of pieces that a task remembers, and steps from one place in a word to the next.
+KNOWN_PAIRS, KNOWN_STEPS = 1 << 18, 1 << 18
 MODEL_FILE = "piece_bpe_32k.model"
 
 
@@ -40,10 +41,14 @@ class Pieces:
         special = {*byte_ids, *control, unknown}
         self.ids = {p: i for i, p in enumerate(pieces) if i not in special}
         self.scores = {p: scores[i] for p, i in self.ids.items()}
-        self.endings = {p[i:] for p in self.ids for i in range(len(p))}
+        self.beginnings = {p[:i] for p in self.ids for i in range(len(p) + 1)}
         if any(MARK in p.lstrip(MARK) or "\n" in p for p in self.ids):
             raise ValueError("the model has pieces that cross the border of a word")
         self.known: dict[int, bool] = {}
+        # A place in a word is known by the longest beginning of a piece that ends there. By the number of such a beginning:
+        # the number after one more character, and the pieces that end there, longest first, as (length, id).
+        self.numbers, self.spelling, self.after, self.ending, self.steps = {}, [], [], [], 0
+        self._number("")
 
     def __reduce__(self):
         return Pieces, self.given
@@ -75,46 +80,72 @@ class Pieces:
 
     def _stands(self, pair: int) -> bool:
         """Whether merging keeps the border between two pieces, given as one number; the unknown piece is no piece."""
-        if (answer := self.known.get(pair)) is None:
-            before, piece = (self.pieces[i] for i in divmod(pair, len(self.pieces)))
-            alone = before == self.pieces[self.unknown]
-            answer = self._merged(piece) == [piece] if alone else self._merged(before + piece) == [before, piece]
-            if len(self.known) >= KNOWN_PAIRS:
-                self.known.clear()
-            self.known[pair] = answer
+        before, piece = (self.pieces[i] for i in divmod(pair, len(self.pieces)))
+        alone = before == self.pieces[self.unknown]
+        answer = self._merged(piece) == [piece] if alone else self._merged(before + piece) == [before, piece]
+        if len(self.known) >= KNOWN_PAIRS:
+            self.known.clear()
+        self.known[pair] = answer
         return answer
 
+    def _number(self, text: str) -> int:
+        """The number of the longest beginning of a piece with which ``text`` ends."""
+        while text not in self.beginnings:
+            text = text[1:]
+        if text not in self.numbers:
+            self.numbers[text] = len(self.spelling)
+            self.spelling.append(text)
+            self.after.append({})
+            tails = (text[i:] for i in range(len(text)))
+            self.ending.append([(len(tail), self.ids[tail]) for tail in tails if tail in self.ids])
+        return self.numbers[text]
+
+    def _next(self, place: int, character: str) -> int:
+        """The number after one more character, remembered for the next time."""
+        if self.steps >= KNOWN_STEPS:
+            for known in self.after:
+                known.clear()
+            self.steps = 0
+        self.steps += 1
+        number = self.after[place][character] = self._number(self.spelling[place] + character)
+        return number
+
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """The ids of each word; ``words`` must be sorted. A character that the model lacks becomes its UTF-8 bytes."""
-        ids, endings, stands, count = self.ids, self.endings, self._stands, len(self.pieces)
-        out, last, previous = [], [""], ""
+        after, ending, known, unknown, count = self.after, self.ending, self.known, self.unknown, len(self.pieces)
+        # The last piece of every prefix of the current word, and the place after it.
+        out, last, places, previous = [], [unknown], [0], ""
         for word in words:
             shared = 0
             for a, b in zip(previous, word):
                 if a != b:
                     break
                 shared += 1
-            del last[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                ending, start = [], end - 1
-                while start >= 0 and (tail := word[start:end]) in endings:
-                    if tail in ids:
-                        ending.append((start, tail))
-                    start -= 1
-                for start, piece in reversed(ending):
-                    if stands(ids.get(last[start], self.unknown) * count + ids[piece]):
+            del last[shared + 1 :], places[shared + 1 :]
+            place = places[shared]
+            for end, character in enumerate(word[shared:], shared + 1):
+                if (number := after[place].get(character)) is None:
+                    number = self._next(place, character)
+                place = number
+                for length, piece in ending[place]:
+                    pair = last[end - length] * count + piece
+                    if (stands := known.get(pair)) is None:
+                        stands = self._stands(pair)
+                    if stands:
                         break
                 else:
-                    piece = word[end - 1]
+                    piece = self.ids.get(character, unknown)
                 last.append(piece)
+                places.append(place)
             path, end = [], len(word)
             while end:
                 piece = last[end]
-                if piece in ids:
-                    path.append(ids[piece])
+                if piece != unknown:
+                    path.append(piece)
+                    end -= len(self.pieces[piece])
                 else:
-                    path += [self.byte_ids[b] for b in reversed(piece.encode())]
-                end -= len(piece)
+                    path += [self.byte_ids[b] for b in reversed(word[end - 1].encode())]
+                    end -= 1
             out.append(path[::-1])
             previous = word
         return out
@@ -152,7 +183,11 @@ class Pieces:
         return whole.removeprefix(b" ").decode(errors="replace")
 
     def decode_all(self, lists: pa.Array) -> pa.Array:
-        return pa.array([self.decode(x.values.to_numpy()) if x.is_valid else None for x in lists], pa.string())
+        """The text of each list of ids, null for null."""
+        spelled = pa.array(self.spelled, pa.binary()).take(lists.values)
+        joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, spelled), b"").to_pylist()
+        texts = (whole.removeprefix(b" ").decode(errors="replace") for whole in joined)
+        return pa.array([t if valid else None for t, valid in zip(texts, lists.is_valid().to_pylist())], pa.string())
 
 
 # A word with the spaces before it, a line break, or spaces that no word follows.
